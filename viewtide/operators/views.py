@@ -39,14 +39,18 @@ def views_fact(raw: DataFrame) -> DataFrame:
     return flatten_views(latest_of_kind(raw, "views").select("project", "body"))
 
 
-def first_item_titles(documents: DataFrame) -> DataFrame:
-    """Distinct non-null titles of the first item of each document: the titles to look up."""
+def first_item_titles(documents: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Distinct non-null titles of the first item of each document: the titles to look up.
+
+    Input: project, body and any `extra` columns kept as part of the key.
+    """
+    extra = list(extra or [])
     parsed = documents.select(
-        "project", F.from_json(F.col("body"), VIEWS_DOCUMENT).alias("doc")
-    ).where(F.ltrim(F.col("body")).startswith("{"))
+        "project", *extra, F.from_json(F.col("body"), VIEWS_DOCUMENT).alias("doc")
+    ).where(F.col("doc").isNotNull())
     first = F.try_element_at(F.col("doc.items"), F.lit(1))
     return (
-        parsed.select("project", F.explode(first["articles"]["article"]).alias("title"))
+        parsed.select("project", *extra, F.explode(first["articles"]["article"]).alias("title"))
         .where(F.col("title").isNotNull())
         .distinct()
     )
