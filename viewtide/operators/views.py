@@ -15,23 +15,26 @@ from viewtide.schemas import VIEWS_DOCUMENT
 from viewtide.sources.raw_store import latest_of_kind
 
 
-def flatten_views(documents: DataFrame) -> DataFrame:
+def flatten_views(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(project, body) documents -> (project, date, article, views, rank).
 
     `date` joins the item's year, month and day with `-`, skipping absent
     parts; the text is kept as published.  A null, malformed or non-object
     body, and empty or absent `items` or `articles`, give no rows.
     """
+    keep = list(keep or [])
     parsed = documents.select(
         "project",
+        *keep,
         F.from_json(F.col("body"), VIEWS_DOCUMENT).alias("doc"),
     ).where(F.ltrim(F.col("body")).startswith("{"))
-    items = parsed.select("project", F.inline("doc.items"))
+    items = parsed.select("project", *keep, F.inline("doc.items"))
     return items.select(
         "project",
+        *keep,
         F.concat_ws("-", "year", "month", "day").alias("date"),
         F.inline("articles"),
-    ).select("project", "date", "article", "views", "rank")
+    ).select("project", "date", "article", "views", "rank", *keep)
 
 
 def views_fact(raw: DataFrame) -> DataFrame:

@@ -49,3 +49,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like `--py-files`), once per context.
+
+    Needed by jobs whose Python functions run on executors and refer to the
+    package's modules.
+    """
+    import shutil
+
+    import viewtide
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(viewtide.__file__))
+    staging = tempfile.mkdtemp(prefix="viewtide-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "viewtide"), "zip", root_dir=os.path.dirname(package_dir), base_dir="viewtide"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
