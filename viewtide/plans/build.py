@@ -22,6 +22,35 @@ from viewtide.sources.raw_store import latest_of_kind
 log = logging.getLogger(__name__)
 
 VIEWS_TABLE = "processed_views_data"
+
+# The views fact in plain SQL over the raw_objects table (DuckDB dialect):
+# latest copy per key, then one row per article of every item.
+VIEWS_FACT_SQL = """
+WITH ranked AS (
+  SELECT project, body,
+         row_number() OVER (PARTITION BY project, kind, key
+                            ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+  FROM raw_objects WHERE kind = 'views'
+), docs AS (
+  SELECT project, body FROM ranked
+  WHERE rn = 1 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.items') = 'ARRAY'
+), items AS (
+  SELECT project, unnest(json_extract(body, '$.items[*]')) AS it FROM docs
+), arts AS (
+  SELECT project,
+         concat_ws('-', json_extract_string(it, '$.year'), json_extract_string(it, '$.month'),
+                   json_extract_string(it, '$.day')) AS date,
+         unnest(json_extract(it, '$.articles[*]')) AS a
+  FROM items WHERE json_type(it, '$.articles') = 'ARRAY'
+)
+SELECT project, date, json_extract_string(a, '$.article') AS article,
+       CASE WHEN json_type(a, '$.views') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(a, '$.views') AS BIGINT) END AS views,
+       CASE WHEN json_type(a, '$.rank') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(a, '$.rank') AS BIGINT) END AS rank
+FROM arts
+"""
 CATEGORY_FILE_ROWS = 10_000
 
 
