@@ -71,7 +71,9 @@ def publish_views_fact(fact: DataFrame, path: str, table: str | None = VIEWS_TAB
     return metrics
 
 
-def publish_category_table(classified: DataFrame, path: str, max_rows_per_file: int = CATEGORY_FILE_ROWS) -> dict:
+def publish_category_table(
+    classified: DataFrame, path: str, max_rows_per_file: int = CATEGORY_FILE_ROWS, with_key_flag: bool = False
+) -> dict:
     """Write accepted strict rows in files of at most `max_rows_per_file`, replacing the folder.
 
     Returns documents found, rows written, rejects by reason and files written.
@@ -82,7 +84,7 @@ def publish_category_table(classified: DataFrame, path: str, max_rows_per_file:
     observed = classified.observe(obs, *counters)
     (
         observed.where(F.col("reject_reason").isNull())
-        .select(*CATEGORY_TABLE.fieldNames(), *[c for c in ("title_from_key",) if c in classified.columns])
+        .select(*CATEGORY_TABLE.fieldNames(), *(["title_from_key"] if with_key_flag else []))
         .write.mode("overwrite")
         .option("compression", "snappy")
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -106,7 +108,7 @@ def run_build_category_table(spark: SparkSession, data_dir: str, recover_titles:
     """Strict category table: classify the latest category documents, publish, return."""
     docs = latest_of_kind(inputs.raw(spark, data_dir), "categories").select("project", "key", "body")
     path = run_dir(spark, "category_table")
-    publish_category_table(classify_strict(docs, recover_titles), path)
+    publish_category_table(classify_strict(docs, recover_titles), path, with_key_flag=recover_titles)
     return spark.read.parquet(path)
 
 
