@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_DIR: str | None = None
 
@@ -51,26 +52,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
-_SHIPPED: set[str] = set()
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to the shared folder and read them back.
 
+    Cuts the lineage: if an executor is lost later, the step is read again,
+    not computed again.
+    """
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (like `--py-files`), once per context.
 
-    Needed by jobs whose Python functions run on executors and refer to the
-    package's modules.
-    """
-    import shutil
-
-    import viewtide
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(viewtide.__file__))
-    staging = tempfile.mkdtemp(prefix="viewtide-pkg-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "viewtide"), "zip", root_dir=os.path.dirname(package_dir), base_dir="viewtide"
-    )
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+def broadcast_below(df: DataFrame, rows: int, most: int) -> DataFrame:
+    """Mark a join side for broadcast only if its counted rows are at most `most`; else it is shuffled."""
+    return F.broadcast(df) if rows <= most else df
