@@ -13,8 +13,8 @@ least `MATCHES` of them except about once in a million pairs.
    counted from the signatures of the candidates.
 3. Each list first proposes links to its most typical member only, so a group
    of n copies costs n comparisons.  What is confirmed is merged.  After that
-   only pairs that lie in different components are compared, which loses no
-   connection: a pair within a component cannot change the result.
+   only pairs that lie in different components are compared, likeliest first,
+   which loses no connection: a pair within a component cannot change the result.
 4. Every proposed link is confirmed on the full shingle sets.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
@@ -145,12 +145,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     tested = _typical_links(posted, percent)
     links = copies.unionAll(_confirmed(spark, docs, tested, width, percent))
     merged = staged(spark, connected_components(spark, links), "merged")
-    rest = _confirmed(spark, docs, _links_between(posted, merged, percent), width, percent)
-    if rest.isEmpty():
-        final = merged
-    else:
-        final = connected_components(spark, merged.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(rest))
-    found = final.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    rest = staged(spark, _links_between(spark, docs, posted, merged, width, percent), "rest")
+    for likeliest_only in (True, True, False):
+        chosen = _likeliest(rest) if likeliest_only else rest.select("a", "b")
+        links = _confirmed(spark, docs, chosen, width, percent)
+        if not links.isEmpty():
+            known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            merged = staged(spark, connected_components(spark, known.unionAll(links)), "merged")
+        rest = staged(spark, _still_apart(rest.join(chosen, ["a", "b"], "left_anti"), merged), "rest")
+        if rest.isEmpty():
+            break
+    found = merged.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sets.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
@@ -188,15 +193,29 @@ def _typical_links(posted: DataFrame, percent: int) -> DataFrame:
     pairs = posted.select("value", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "short").join(typical, "value")
     pairs = pairs.filter((F.col("a") != F.col("b")) & _near_sizes(percent)).select("a", "b", "short_a", "short").distinct()
     counted = pairs.select("a", "b", count("short_a", "short").alias("matches")).filter(F.col("matches") >= MATCHES)
-    best = counted.groupBy("b").agg(F.sort_array(F.collect_set(F.struct((-F.col("matches")).alias("order"), "a"))).alias("tops"))
-    return best.select("b", F.explode(F.slice("tops", 1, TYPICAL_PER_DOCUMENT)).alias("top")).select("top.a", "b")
+    return _likeliest(counted.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches"))
 
 
-def _links_between(posted: DataFrame, merged: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list that lie in different components and agree on enough coordinates.
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b, matches) with most matches for each a, a few for each."""
+    order = Window.partitionBy("a").orderBy(F.col("matches").desc(), "b")
+    return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TYPICAL_PER_DOCUMENT).select("a", "b")
+
+
+def _still_apart(pairs: DataFrame, merged: DataFrame) -> DataFrame:
+    """The pairs that no chain of links connects yet."""
+    a, b = (merged.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
+    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    return pairs.join(a, "a", "left").join(b, "b", "left").filter(apart).select("a", "b", "matches")
+
+
+def _links_between(spark: SparkSession, docs: DataFrame, posted: DataFrame, merged: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of a list that lie in different components, agree on enough coordinates and can be alike enough.
 
     In each list, documents outside the component of its most typical member
     are compared with all of the list; lists of one component give nothing.
+    A shingle that no other document of these lists has cannot be shared, which
+    bounds the likeness of a document from above before any pair is made.
     """
     count = F.pandas_udf(_matches, IntegerType())
     member = posted.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -206,16 +225,35 @@ def _links_between(posted: DataFrame, merged: DataFrame, percent: int) -> DataFr
         F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component"))["component"].alias("main"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).filter("low != high").select("value", "main")
-    member = member.join(mixed, "value")
+    member = staged(spark, member.join(mixed, "value"), "mixed_lists")
+    own = _own_shingles(spark, docs, member.select("doc_id").distinct(), width)
+    member = member.join(own, "doc_id").withColumn("shared", F.col("n") - F.col("own")).filter(F.col("shared") * 100 >= F.col("n") * percent)
     outside = member.filter("component != main").select(
-        "value", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("short").alias("short_a"), F.col("component").alias("component_a")
+        "value", *[F.col(c).alias(f"{to}_a") for c, to in (("doc_id", "id"), ("n", "n"), ("short", "short"), ("component", "component"), ("shared", "shared"))]
     )
-    rest = member.select("value", "main", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "short", "component")
-    pairs = outside.join(rest, "value").filter(
-        (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))) & _near_sizes(percent)
-    )
-    pairs = pairs.select("a", "b", "short_a", "short").distinct()
-    return pairs.select("a", "b", count("short_a", "short").alias("matches")).filter(F.col("matches") >= MATCHES).select("a", "b")
+    rest = member.select("value", "main", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "short", "component", "shared")
+    apart = (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("b")))
+    # intersection / (n_a + n_b - intersection) >= percent / 100, with the greatest intersection possible
+    possible = F.least("shared_a", "shared") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    pairs = outside.join(rest, "value").filter(apart & possible).select(F.col("id_a").alias("a"), "b", "short_a", "short").distinct()
+    return pairs.select("a", "b", count("short_a", "short").alias("matches")).filter(F.col("matches") >= MATCHES)
+
+
+def _own_shingles(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(doc_id, own): how many shingles of each wanted document no other wanted document has."""
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                yield pd.DataFrame({"shingle": shingle_set(text, width, hashes).view(np.int64), "doc_id": doc_id})
+            hashes.trim()
+
+    wanted = staged(spark, wanted, "wanted")
+    texts = docs.join(broadcast_below(wanted, wanted.count(), BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
+    held = texts.mapInPandas(shingles, "shingle long, doc_id long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    own = held.filter("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    return wanted.join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
