@@ -49,7 +49,7 @@ class _Codes(dict):
         """Codes of the text's words, A to Z lower-cased, and of one end."""
         words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
         codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words)).view(np.int64)
-        if len(self) > 400_000:
+        if len(self) > 800_000:
             self.clear()
         return codes
 
@@ -242,10 +242,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, packed in zip(batch["row"], batch["rare"]):
-                found, n = np.unique(np.frombuffer(packed, np.int64), return_counts=True)
-                if len(found):
-                    yield pd.DataFrame({"row": row, "code": found, "times": n})
+            counted = [np.unique(np.frombuffer(packed, np.int64), return_counts=True) for packed in batch["rare"]]
+            if counted:
+                rows = np.repeat(batch["row"].to_numpy(np.int64), [len(found) for found, _ in counted])
+                yield pd.DataFrame({"row": rows, "code": np.concatenate([c for c, _ in counted]), "times": np.concatenate([n for _, n in counted])})
 
     scored = coded.select("row", "doc_id", "held_out", "units").mapInPandas(
         score, "row long, doc_id long, held_out boolean, n_tokens long, frequent long, seen double, by_class double"

@@ -48,6 +48,7 @@ def benchmark_matches(spark: SparkSession, docs: DataFrame, windows: DataFrame,
     size = vocabulary.count()
     tokens = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
     listed = tokens.join(broadcast_below(vocabulary, size, BROADCAST_ROWS), "word").groupBy("word").agg(F.count(F.lit(1)).alias("listed"))
+    listed = staged(spark, listed, "listed")
 
     rarest = Window.partitionBy("window").orderBy("listed", "word", "offset")
     ranked = terms.join(listed, "word").withColumn("rank", F.row_number().over(rarest))

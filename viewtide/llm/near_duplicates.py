@@ -245,9 +245,10 @@ def _own_shingles(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                yield pd.DataFrame({"shingle": shingle_set(text, width, hashes).view(np.int64), "doc_id": doc_id})
+            sets = [shingle_set(text, width, hashes).view(np.int64) for text in batch["text"]]
             hashes.trim()
+            if sets:
+                yield pd.DataFrame({"shingle": np.concatenate(sets), "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(s) for s in sets])})
 
     wanted = staged(spark, wanted, "wanted")
     texts = docs.join(broadcast_below(wanted, wanted.count(), BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")

@@ -113,9 +113,11 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str) -> None:
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            records: list[bytes] = []
             for page in batch.itertuples(index=False):
                 ids = [None if pd.isna(i) else int(i) for i in (page.page_id, page.refers_to)]
-                yield pd.DataFrame({"record": list(_page_records(ids[0], page.url, page.html, ids[1]))})
+                records += _page_records(ids[0], page.url, page.html, ids[1])
+            yield pd.DataFrame({"record": records})
 
     marked = pages.join(broadcast_below(revisits, revisits.count(), BROADCAST_PAGES), "page_id", "left")
     records = marked.mapInPandas(build, "record binary").repartition(int(total // FILE_BYTES) + 1, F.xxhash64("record"))
