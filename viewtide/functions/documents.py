@@ -7,8 +7,21 @@ from pyspark.sql import functions as F
 
 
 def parses_as_json(body: Column) -> Column:
-    """True when the text is one well-formed JSON value; false for null text."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    """True when the text is one well-formed JSON value and nothing more; false for null text.
+
+    White space may stand around the value, and a member name may repeat.
+    The text is read as one of two elements of an array, at either place: text
+    after the value, or a bracket that closes the array early, changes one of
+    the two lengths.
+    """
+    first = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    second = F.json_array_length(F.concat(F.lit("[0,"), body, F.lit("]"))) == 2
+    return F.coalesce(first & second, F.lit(False))
+
+
+def parses_as_object(body: Column) -> Column:
+    """True when the text is one well-formed JSON object and nothing more."""
+    return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & parses_as_json(body)
 
 
 def is_json_object(text: Column) -> Column:

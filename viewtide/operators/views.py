@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.documents import parses_as_object
 from viewtide.schemas import VIEWS_DOCUMENT
 from viewtide.sources.raw_store import latest_of_kind
 
@@ -27,7 +28,7 @@ def flatten_views(documents: DataFrame, keep: list[str] | None = None) -> DataFr
         "project",
         *keep,
         F.from_json(F.col("body"), VIEWS_DOCUMENT).alias("doc"),
-    ).where(F.ltrim(F.col("body")).startswith("{"))
+    ).where(parses_as_object(F.col("body")))
     items = parsed.select("project", *keep, F.inline("doc.items"))
     return items.select(
         "project",

@@ -165,7 +165,7 @@ def top_list_integrity(fact: DataFrame) -> DataFrame:
     w = Window.partitionBy("project", "date").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
     with_prior = fact.withColumn(
         "min_views_above",
-        F.min(F.when(F.col("views").isNotNull(), F.col("views"))).over(w),
+        F.min(F.when(F.col("rank").isNotNull(), F.col("views"))).over(w),
     )
     violation = F.col("views").isNotNull() & F.col("rank").isNotNull() & (F.col("min_views_above") < F.col("views"))
     agg = with_prior.groupBy("project", "date").agg(
@@ -338,7 +338,7 @@ def spike_detection(fact: DataFrame, days: int = 28, min_baseline: int = 7, sigm
         "baseline_mean",
         "baseline_std",
         F.col("n_baseline").cast("int"),
-        (F.col("v") / F.col("baseline_mean")).alias("ratio"),
+        F.try_divide("v", "baseline_mean").alias("ratio"),
     )
 
 
