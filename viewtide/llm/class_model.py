@@ -22,11 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import in_fold, table
+from viewtide.llm.common import hashed_words, in_fold, table
 from viewtide.session import staged
 
 UNITS = 60_000
@@ -34,24 +33,18 @@ ENDINGS = 4096
 CORE = 1000
 CLASSES = 32
 SMOOTHING = 0.5
-END = b"\n"
+END = np.uint64(0)
 
 
-class _Codes(dict):
-    """Codes of words: 52 bits of the word's hash, 12 of the hash of its last three bytes."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word) & ~(ENDINGS - 1) | xxhash.xxh32_intdigest(word[-3:]) & (ENDINGS - 1)
-        self[word] = code
-        return code
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Codes of the text's words, A to Z lower-cased, and of one end."""
-        words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
-        codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words)).view(np.int64)
-        if len(self) > 800_000:
-            self.clear()
-        return codes
+def _codes(text: str | None) -> np.ndarray:
+    """Codes of the text's words, A to Z lower-cased, and of one end: 52 bits of the word's hash, 12 of its last three bytes'."""
+    data, starts, lasts, hashes = hashed_words(text)
+    ending = np.zeros(len(starts), np.uint64)
+    for back in range(3):
+        at = lasts - back
+        ending = ending * np.uint64(256) + np.where(at >= starts, data[np.maximum(at, 0)], 0).astype(np.uint64)
+    ending = (ending * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+    return np.r_[hashes & ~np.uint64(ENDINGS - 1) | ending, END].view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -71,10 +64,9 @@ class _Vocabulary:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    codes = _Codes()
     for batch in batches:
         if len(batch):
-            found, n = np.unique(np.concatenate([codes.of(t) for t in batch["text"]]), return_counts=True)
+            found, n = np.unique(np.concatenate([_codes(t) for t in batch["text"]]), return_counts=True)
             yield pd.DataFrame({"code": found, "n": n})
 
 
@@ -168,17 +160,16 @@ def _classes(training: DataFrame, end: int) -> np.ndarray:
         return [(units[led], core[before[led]]), (before[followed], CLASSES + core[units[followed]])]
 
     @F.pandas_udf("int")
-    def likeliest(seen: pd.Series) -> pd.Series:
+    def likeliest(cells: pd.Series, times: pd.Series) -> pd.Series:
         best = []
-        for cells in seen:
+        for cell, n in zip(cells, times):
             counts = np.zeros(2 * CLASSES)
-            for cell in cells:
-                counts[cell["cell"] % (2 * CLASSES)] = cell["n"]
+            counts[cell % (2 * CLASSES)] = n
             best.append(int((counts[:CLASSES] @ into + out_of @ counts[CLASSES:]).argmax()))
         return pd.Series(best, dtype="int32")
 
     seen = _summed(training, 2 * CLASSES, neighbours).groupBy(F.floor(F.col("cell") / (2 * CLASSES)).alias("unit")).agg(F.collect_list(F.struct("cell", "n")).alias("seen"))
-    rest = seen.select("unit", likeliest("seen").alias("class")).toPandas()
+    rest = seen.select("unit", likeliest("seen.cell", "seen.n").alias("class")).toPandas()
     classes = np.zeros(UNITS + ENDINGS, np.int64)
     classes[:CORE] = core
     classes[rest["unit"].to_numpy(np.int64)] = rest["class"].to_numpy(np.int64)
@@ -200,14 +191,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     top = counts.orderBy(F.col("n").desc(), "code").limit(UNITS).toPandas()
     order = np.argsort(top["code"].to_numpy(np.int64))
     vocabulary = _Vocabulary(top["code"].to_numpy(np.int64)[order], order, top["n"].to_numpy(np.int64))
-    end = int(vocabulary.units(_Codes().of(""))[0])
+    end = int(vocabulary.units(_codes(""))[0])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = _Codes()
         for batch in batches:
             units, rare = [], []
             for text in batch["text"]:
-                found = codes.of(text)
+                found = _codes(text)
                 coded = vocabulary.units(found)
                 units.append(coded.tobytes())
                 rare.append(found[coded >= UNITS].tobytes())

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
-from viewtide.llm.common import WordHashes, table
+from viewtide.llm.common import hashed_words, table
 from viewtide.operators.components import connected_components
 from viewtide.session import broadcast_below, staged
 
@@ -42,21 +42,20 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's word shingles.
 
     Words are runs of characters other than ASCII white space, with A to Z
     lower-cased.  A text of fewer words than `width` has its whole sequence
     as one shingle; a text without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    coded = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    span = min(width, len(words))
-    rolled = np.full(len(words) - span + 1, span, np.uint64)
+    coded = hashed_words(text)[-1]
+    if not len(coded):
+        return coded
+    span = min(width, len(coded))
+    rolled = np.full(len(coded) - span + 1, span, np.uint64)
     for k in range(span):
-        rolled = (rolled ^ (rolled >> np.uint64(29))) * _MIX + coded[k : len(words) - span + 1 + k]
+        rolled = (rolled ^ (rolled >> np.uint64(29))) * _MIX + coded[k : len(coded) - span + 1 + k]
     rolled ^= rolled >> np.uint64(32)
     return np.unique(rolled * _MIX)
 
@@ -68,17 +67,15 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text, width, hashes)
+                shingles = shingle_set(text, width)
                 if len(shingles):
                     high, low = (int(x) for x in np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64))
                     rows.append((doc_id, len(shingles), high, low, _signature(shingles).tobytes()))
                 else:
                     rows.append((doc_id, 0, 0, 0, None))
-            hashes.trim()
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_high", "set_low", "signature"])
 
     return run
@@ -103,16 +100,15 @@ def _short(signature: pd.Series) -> pd.Series:
 
 def _alike(width: int, percent: int):
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        hashes, last, first = WordHashes(), None, None
+        last, first = None, None
         for ids, left, right in batches:
             found = []
             for i, a, b in zip(ids, left, right):
                 if i != last:
-                    last, first = i, shingle_set(a, width, hashes)
-                second = shingle_set(b, width, hashes)
+                    last, first = i, shingle_set(a, width)
+                second = shingle_set(b, width)
                 shared = len(np.intersect1d(first, second, assume_unique=True))
                 found.append(100 * shared >= percent * (len(first) + len(second) - shared))
-            hashes.trim()
             yield pd.Series(found, dtype="bool")
 
     return run
@@ -243,10 +239,8 @@ def _own_shingles(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width
     """(doc_id, own): how many shingles of each wanted document no other wanted document has."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text, width, hashes).view(np.int64) for text in batch["text"]]
-            hashes.trim()
+            sets = [shingle_set(text, width).view(np.int64) for text in batch["text"]]
             if sets:
                 yield pd.DataFrame({"shingle": np.concatenate(sets), "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(s) for s in sets])})
 
