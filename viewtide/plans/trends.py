@@ -186,6 +186,78 @@ def year_over_year_categories(fact: DataFrame, enriched: DataFrame) -> DataFrame
     )
 
 
+def category_trend_by_week(fact: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Views per category and ISO week (Monday start) with the change from the week before.
+
+    A category has a row for every week of its project's listed span, 0 where
+    nothing was listed.  The span comes from the fact, which needs no categories.
+    """
+    span = (
+        dated(fact)
+        .groupBy("project")
+        .agg(F.trunc(F.min("day"), "week").alias("first"), F.trunc(F.max("day"), "week").alias("last"))
+    )
+    weekly = (
+        _category_rows(enriched)
+        .groupBy("project", "category", F.trunc("day", "week").alias("week"))
+        .agg(F.sum("views").alias("views"))
+    )
+    weeks = F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))
+    every = (
+        weekly.select("project", "category")
+        .distinct()
+        .join(span, "project")
+        .select("project", "category", F.explode(weeks).alias("week"))
+    )
+    filled = every.join(weekly, ["project", "category", "week"], "left").withColumn("views", F.coalesce("views", F.lit(0)))
+    before = F.lag("views").over(Window.partitionBy("project", "category").orderBy("week"))
+    return filled.withColumn("prev_views", before).select(
+        "project",
+        "category",
+        iso_day(F.col("week")).alias("week_start"),
+        "views",
+        "prev_views",
+        (F.col("views") - F.col("prev_views")).alias("change"),
+        F.try_divide(F.col("views") - F.col("prev_views"), F.col("prev_views")).cast("double").alias("change_ratio"),
+    )
+
+
+def category_change_drivers(fact: DataFrame, enriched: DataFrame, k: int = 5) -> DataFrame:
+    """The k articles that moved each category most from one calendar month to the next.
+
+    Only months are compared in which, as in the month before, the project has
+    listed articles.  Each month's views are also handed to the next month as
+    its previous views, so one aggregate replaces a join of the months.
+    """
+    listed = dated(fact).where(F.col("article").isNotNull())
+    months = listed.select("project", F.trunc("day", "month").alias("month")).distinct()
+    after = months.select("project", F.add_months("month", 1).alias("month"))
+    rows = _category_rows(enriched).where(F.col("article").isNotNull())
+    monthly = rows.groupBy("project", "category", "article", F.trunc("day", "month").alias("month")).agg(
+        F.coalesce(F.sum("views"), F.lit(0)).alias("v")
+    )
+    own, none = F.col("v"), F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("month"), own.alias("views"), none.alias("prev_views")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("views"), own.alias("prev_views")),
+    )
+    changes = (
+        monthly.select("project", "category", "article", F.inline(sides))
+        .join(months.join(after, ["project", "month"]), ["project", "month"])
+        .groupBy("project", "category", "month", "article")
+        .agg(F.sum("views").alias("views"), F.sum("prev_views").alias("prev_views"))
+        .withColumn("change", F.col("views") - F.col("prev_views"))
+        .where(F.col("change") != 0)
+    )
+    group = ["project", "category", "month"]
+    totalled = changes.withColumn("category_change", F.sum("change").over(Window.partitionBy(*group)))
+    ranked = top_k(totalled, group, [F.abs("change").desc(), F.asc("article")], k, rank_type="int")
+    return ranked.select(
+        "project", "category", F.date_format("month", "yyyy-MM").alias("month"),
+        "rank", "article", "views", "prev_views", "change", "category_change",
+    )
+
+
 def run_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_categories(inputs.fact(spark, data_dir), inputs.categories(spark, data_dir))
 
@@ -224,3 +296,11 @@ def run_emerging_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_year_over_year_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_over_year_categories(inputs.fact(spark, data_dir), _enriched(spark, data_dir))
+
+
+def run_category_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_trend_by_week(inputs.fact(spark, data_dir), _enriched(spark, data_dir))
+
+
+def run_category_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_change_drivers(inputs.fact(spark, data_dir), _enriched(spark, data_dir))
