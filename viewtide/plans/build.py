@@ -128,7 +128,7 @@ def publish_lenient_table(classified: DataFrame, path: str) -> dict:
     (
         observed.where(F.col("reject_reason").isNull())
         .select("project", "article_title", "article_categories")
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .option("compression", "snappy")
         .parquet(path)
