@@ -18,7 +18,6 @@ while word counts stay exact, in a table of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,33 +33,54 @@ CORE = 1000
 CLASSES = 32
 SMOOTHING = 0.5
 END = np.uint64(0)
+SLOT_BITS = 20
+
+_BEFORE_LAST = np.array([24, 16, 8], np.uint32)
 
 
 def _codes(text: str | None) -> np.ndarray:
     """Codes of the text's words, A to Z lower-cased, and of one end: 52 bits of the word's hash, 12 of its last three bytes'."""
     data, starts, lasts, hashes = hashed_words(text)
-    ending = np.zeros(len(starts), np.uint64)
-    for back in range(3):
-        at = lasts - back
-        ending = ending * np.uint64(256) + np.where(at >= starts, data[np.maximum(at, 0)], 0).astype(np.uint64)
+    # Four bytes up to each word's last, then without those before its start or its last three.
+    tails = np.ndarray(len(data), "<u4", b"\0\0\0" + data.tobytes(), strides=(1,))[lasts]
+    ending = (tails >> _BEFORE_LAST[np.minimum(lasts - starts, 2)]).astype(np.uint64)
     ending = (ending * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
     return np.r_[hashes & ~np.uint64(ENDINGS - 1) | ending, END].view(np.int64)
 
 
-@dataclass(frozen=True)
 class _Vocabulary:
-    """The frequent words by code, with their rank and count."""
+    """The frequent words by code, in the order of their ranks, with their counts.
+
+    The first bits of a code name a slot, which holds the rank of one word;
+    the few words whose slot another one has are looked up in a sorted list.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.codes, self.counts = codes, counts
+        ranks = np.arange(len(codes), dtype=np.uint16)
+        self.slots = np.zeros(1 << SLOT_BITS, np.uint16)
+        self.slots[self._slot(codes)] = ranks
+        others = ranks[self.slots[self._slot(codes)] != ranks]
+        self.others = others[np.argsort(codes[others])]
 
-    codes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
+    @staticmethod
+    def _slot(codes: np.ndarray) -> np.ndarray:
+        return codes.view(np.uint64) >> np.uint64(64 - SLOT_BITS)
 
     def units(self, codes: np.ndarray) -> np.ndarray:
         """Rank of frequent words; UNITS and the ending's number for others."""
+        endings = (UNITS + (codes & (ENDINGS - 1))).astype(np.uint16)
         if not len(self.codes):
-            return (UNITS + (codes & (ENDINGS - 1))).astype(np.uint16)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, self.ranks[at], UNITS + (codes & (ENDINGS - 1))).astype(np.uint16)
+            return endings
+        ranks = self.slots[self._slot(codes)]
+        units = np.where(self.codes[ranks] == codes, ranks, endings)
+        if len(self.others):
+            left = np.flatnonzero(units >= UNITS)
+            listed = self.codes[self.others]
+            at = np.minimum(np.searchsorted(listed, codes[left]), len(listed) - 1)
+            found = listed[at] == codes[left]
+            units[left[found]] = self.others[at[found]]
+        return units
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +188,10 @@ def _classes(training: DataFrame, end: int) -> np.ndarray:
             best.append(int((counts[:CLASSES] @ into + out_of @ counts[CLASSES:]).argmax()))
         return pd.Series(best, dtype="int32")
 
-    seen = _summed(training, 2 * CLASSES, neighbours).groupBy(F.floor(F.col("cell") / (2 * CLASSES)).alias("unit")).agg(F.collect_list(F.struct("cell", "n")).alias("seen"))
+    # Dealt out by unit once; both sums then need no further shuffle.
+    counted = training.select("units").mapInPandas(_cells(2 * CLASSES, neighbours), "cell long, n long")
+    by_unit = counted.withColumn("unit", F.floor(F.col("cell") / (2 * CLASSES))).repartition("unit")
+    seen = by_unit.groupBy("unit", "cell").agg(F.sum("n").alias("n")).groupBy("unit").agg(F.collect_list(F.struct("cell", "n")).alias("seen"))
     rest = seen.select("unit", likeliest("seen.cell", "seen.n").alias("class")).toPandas()
     classes = np.zeros(UNITS + ENDINGS, np.int64)
     classes[:CORE] = core
@@ -189,8 +212,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     counts = staged(spark, counts.groupBy("code").agg(F.sum("n").alias("n")), "word_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     top = counts.orderBy(F.col("n").desc(), "code").limit(UNITS).toPandas()
-    order = np.argsort(top["code"].to_numpy(np.int64))
-    vocabulary = _Vocabulary(top["code"].to_numpy(np.int64)[order], order, top["n"].to_numpy(np.int64))
+    vocabulary = _Vocabulary(top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
     end = int(vocabulary.units(_codes(""))[0])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,7 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_WHITE_FLAGS = _WHITE.astype(np.uint8).tobytes()
 _BYTES = np.where(_WHITE, np.uint64(0), np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C17
 _FINISH = np.uint64(0xBF58476D1CE4E5B9)
@@ -45,10 +46,11 @@ def hashed_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     is a polynomial in its bytes, taken from one weighted sum over the text,
     so there is no step for each word.  No word hashes to 0 but by chance.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    white = np.r_[True, _WHITE[data], True]
-    starts = np.flatnonzero(white[:-2] & ~white[1:-1])
-    lasts = np.flatnonzero(~white[1:-1] & white[2:])
+    raw = (text or "").encode("utf-8", "replace").lower()
+    data = np.frombuffer(raw, np.uint8)
+    white = np.frombuffer((b" " + raw + b" ").translate(_WHITE_FLAGS), np.uint8)
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    starts, lasts = edges[::2], edges[1::2] - 1
     if not len(starts):
         return data, starts, lasts, np.empty(0, np.uint64)
     up, down = _KEPT_POWERS
