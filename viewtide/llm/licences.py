@@ -1,19 +1,20 @@
 """Recognise licences in texts by known sentences in a known order.
 
-A text's sentences are normalised and mapped to the identifiers of known
-licence sentences.  A licence is found where the sequence of identifiers holds
-those of one of its rules, in the rule's order; sentences that are not known
-may stand between them.
+Known licence sentences are looked for in the text's words, whether its lines
+are wrapped or joined, and mapped to their identifiers.  A licence is found
+where the sequence of identifiers holds those of one of its rules, in the
+rule's order; sentences that are not known may stand between them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import lower_ascii, table
+from viewtide.llm.common import ASCII_UPPER, lower_ascii, table
 
 # Known licence sentences, by identifier.  The wording is that of the published licences and notices.
 SENTENCES = {
@@ -51,18 +52,27 @@ RULES = {
     "MPL-2.0": [["mpl-2-notice"]],
 }
 
-# Line ends do not end a sentence in wrapped notices, so both readings of a text are mapped.
-_SENTENCE_END = r"(?:\r?\n[ \t]*){2,}|(?<!\bv)[.!?]+(?=\s|$)|[:;](?=[ \t]*(?:\r?\n|$))"
-_LINE_OR_SENTENCE_END = r"[\r\n]+|(?<!\bv)[.!?]+(?=\s|$)"
+# A known sentence ends where the text has a sentence or line end.  One of this many words may follow others
+# on its line, such as a copyright notice that was joined to it; shorter ones have to stand alone.
+LONG = 10
 
+_END = r"[.!?:;]+(?=\s|$)|[\r\n]"
+_BETWEEN_WORDS = r"[^a-z0-9\n\x{C0}-\x{1FFF}\x{2070}-\x{10FFFF}]+"
 
-def _normal(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces between them; a leading comment mark or bullet goes."""
-    return F.trim(F.regexp_replace(lower_ascii(sentence), r"[^a-z0-9\x{80}-\x{10FFFF}]+", " "))
 
+def _words(sentence: str) -> str:
+    """Lower-case letters and digits with single spaces between them, as in a text whose ends are taken out."""
+    lower = sentence.translate(str.maketrans(ASCII_UPPER, ASCII_UPPER.lower()))
+    return re.sub(r"[^a-z0-9\u00c0-\u1fff\u2070-\U0010ffff]+", " ", lower).strip()
 
-def _identifiers(text: Column, ends: str, known: Column) -> Column:
-    return F.filter(F.transform(F.split(text, ends), lambda s: F.try_element_at(known, _normal(s))), lambda i: i.isNotNull())
+
+def _wording(forms: Iterable[str]) -> str:
+    """A pattern for known sentences, longest first.  Ends may stand between words: lines wrap, and notices hold ';' and ':'."""
+    long, short = [], []
+    for form in sorted(forms, key=lambda f: (-len(f), f)):
+        (long if form.count(" ") + 1 >= LONG else short).append(form.replace(" ", r"[ \n]+"))
+    starts = ((r"[ \n] ?", long), (r"\n ?", short))
+    return "|".join(f"{start}(?:{'|'.join(found)})(?= ?\\n)" for start, found in starts if found)
 
 
 def scan_licences(
@@ -74,13 +84,12 @@ def scan_licences(
     licences are the sorted names of the rules that hold.  Null, empty and
     licence-free texts have two empty lists.
     """
-    spoken = spark.createDataFrame([(i, s) for i, forms in sentences.items() for s in forms], "id string, sentence string")
-    forms = {r.form: r.id for r in spoken.select("id", _normal(F.col("sentence")).alias("form")).collect()}
+    forms = {_words(s): i for i, spoken in sentences.items() for s in spoken}
     known = F.create_map(*[F.lit(x) for pair in sorted(forms.items()) for x in pair])
-    text = F.coalesce("text", F.lit(""))
-    by_line, by_stop = (_identifiers(text, ends, known) for ends in (_LINE_OR_SENTENCE_END, _SENTENCE_END))
-    found = docs.select("doc_id", by_line.alias("by_line"), by_stop.alias("by_stop"))
-    found = found.select("doc_id", F.when(F.size("by_stop") > F.size("by_line"), F.col("by_stop")).otherwise(F.col("by_line")).alias("sentence_ids"))
+    ended = F.regexp_replace(lower_ascii(F.coalesce("text", F.lit(""))), _END, "\n")
+    plain = F.concat(F.lit("\n"), F.regexp_replace(ended, _BETWEEN_WORDS, " "), F.lit("\n"))
+    spoken = F.regexp_extract_all(plain, F.lit(_wording(forms)), F.lit(0))
+    found = docs.select("doc_id", F.transform(spoken, lambda s: F.element_at(known, F.trim(F.regexp_replace(s, r"[ \n]+", " ")))).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
 
     def holds(options: Sequence[Sequence[str]]) -> Column:
