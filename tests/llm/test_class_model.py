@@ -41,3 +41,14 @@ def test_odd_rows(spark):
     assert sorted(r.n_tokens for r in found) == [1, 1, 1, 3] and all(r.train_tokens == 6 and r.score < 0 for r in found)
     assert all(r.n_known == 0 and r.score < 0 for r in score_texts(spark, docs, F.lit(True)).collect())
     assert score_texts(spark, docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_seldom_words_have_classes_of_their_own(spark):
+    """Made-up words: more than are kept as frequent, and some seen once, alike in their last letters but not in their neighbours."""
+    fill = " ".join(f"w{i}" for i in range(62_000))
+    texts = [fill, fill, *["north south " * 50, "east west " * 50] * 5]
+    texts += [f"north n{i}qqq south" for i in range(20)] + [f"east e{i}qqq west" for i in range(20)]
+    tried = ["north n3qqq south", "north e3qqq south", "east e3qqq west", "east n3qqq west"]
+    docs = spark.createDataFrame(list(enumerate(tried + texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(spark, docs, F.col("doc_id") < len(tried)).filter("held_out").collect()}
+    assert found[0] > found[1] + 0.5 and found[2] > found[3] + 0.5

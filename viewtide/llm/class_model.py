@@ -2,50 +2,51 @@
 
 Words are put into classes by exchange clustering; a word's probability is
 that of its class after the last word's class, times that of the word within
-its class.  Every word of the corpus belongs to a unit: the UNITS most
-frequent words are units of their own, all others share a unit with the words
-that have the same last letters.  So the tables of the model are bounded,
-while word counts stay exact, in a table of their own.
+its class.  Every word of the training texts has a count and a class of its own.
 
 1. Count all words of the training texts.
-2. Encode every text once as a sequence of units.
-3. Cluster the CORE most frequent units by exchange on their bigram counts over
-   all training texts, then give every other unit the class that its own
-   neighbours make likeliest.
-4. Count class transitions over all training texts and score every text.
+2. Encode every text once: ranks of the FREQUENT most frequent words, and codes of the others.
+3. Cluster the CORE most frequent words by exchange, as a start.
+4. In rounds over all training texts, sum the classes next to each word and move
+   every word to its likeliest class, until the likelihood stops rising.  The
+   frequent words' classes are sent to all tasks; the others' are a table.
+5. Score every text by the classes' transitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm.common import hashed_words, in_fold, table
 from viewtide.session import staged
 
-UNITS = 60_000
-ENDINGS = 4096
+FREQUENT = 60_000
 CORE = 1000
 CLASSES = 32
 SMOOTHING = 0.5
+# Rounds end when one raises the mean log likelihood of a word by less.
+LEAST_GAIN = 0.001
 END = np.uint64(0)
 SLOT_BITS = 20
 
-_BEFORE_LAST = np.array([24, 16, 8], np.uint32)
+# The unit of all words that are not frequent, and the class of words that have none yet.
+OTHER = FREQUENT
+NONE = CLASSES
+_SIDE = CLASSES + 1
+_NEIGHBOURS = (FREQUENT + 1) * 2 * _SIDE
+_BLOCK = 1 << 16
 
 
 def _codes(text: str | None) -> np.ndarray:
-    """Codes of the text's words, A to Z lower-cased, and of one end: 52 bits of the word's hash, 12 of its last three bytes'."""
-    data, starts, lasts, hashes = hashed_words(text)
-    # Four bytes up to each word's last, then without those before its start or its last three.
-    tails = np.ndarray(len(data), "<u4", b"\0\0\0" + data.tobytes(), strides=(1,))[lasts]
-    ending = (tails >> _BEFORE_LAST[np.minimum(lasts - starts, 2)]).astype(np.uint64)
-    ending = (ending * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
-    return np.r_[hashes & ~np.uint64(ENDINGS - 1) | ending, END].view(np.int64)
+    """Hashes of the text's words, A to Z lower-cased, and of one end."""
+    return np.r_[hashed_words(text)[3], END].view(np.int64)
 
 
 class _Vocabulary:
@@ -68,14 +69,14 @@ class _Vocabulary:
         return codes.view(np.uint64) >> np.uint64(64 - SLOT_BITS)
 
     def units(self, codes: np.ndarray) -> np.ndarray:
-        """Rank of frequent words; UNITS and the ending's number for others."""
-        endings = (UNITS + (codes & (ENDINGS - 1))).astype(np.uint16)
+        """Rank of frequent words; OTHER for the rest."""
+        units = np.full(len(codes), OTHER, np.uint16)
         if not len(self.codes):
-            return endings
+            return units
         ranks = self.slots[self._slot(codes)]
-        units = np.where(self.codes[ranks] == codes, ranks, endings)
+        units = np.where(self.codes[ranks] == codes, ranks, units)
         if len(self.others):
-            left = np.flatnonzero(units >= UNITS)
+            left = np.flatnonzero(units == OTHER)
             listed = self.codes[self.others]
             at = np.minimum(np.searchsorted(listed, codes[left]), len(listed) - 1)
             found = listed[at] == codes[left]
@@ -129,74 +130,153 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, most_sweeps: int = 30)
     return member
 
 
-def _cells(width: int, of_units):
-    """A task that counts cells first * width + second over the pairs that `of_units` gives for a text's units."""
+def _summed(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], list[np.ndarray]], size: int) -> np.ndarray:
+    """How often each cell below `size` is given.  Tasks sum their own rows, then blocks of cells are summed over the tasks."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, n = np.zeros(size, np.int64), [], 0
         for batch in batches:
-            found = [of_units(np.frombuffer(u, np.uint16).astype(np.int64)) for u in batch["units"]]
-            if found:
-                cells, n = np.unique(np.concatenate([a * width + b for pairs in found for a, b in pairs]), return_counts=True)
-                yield pd.DataFrame({"cell": cells, "n": n})
+            for cells in cells_of(batch):
+                waiting.append(cells)
+                n += len(cells)
+                if n > size:
+                    total += np.bincount(np.concatenate(waiting), minlength=size)
+                    waiting, n = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=size)
+        for first in range(0, size, _BLOCK):
+            part = total[first : first + _BLOCK]
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"first": [first], "sums": [part.tobytes()]})
 
-    return run
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"first": parts["first"][:1], "sums": [sum(np.frombuffer(p, np.int64) for p in parts["sums"]).tobytes()]})
 
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    found = rows.coalesce(tasks).mapInArrow(run, "first long, sums binary").groupBy("first").applyInPandas(add, "first long, sums binary")
+    total = np.zeros(size)
+    for first, sums in found.toPandas().itertuples(index=False):
+        total[first : first + _BLOCK] = np.frombuffer(sums, np.int64)
+    return total
 
-def _summed(training: DataFrame, width: int, of_units) -> DataFrame:
-    counted = training.select("units").mapInPandas(_cells(width, of_units), "cell long, n long")
-    return counted.groupBy("cell").agg(F.sum("n").alias("n"))
 
+def _joined(column: pa.Array, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def _after(units: np.ndarray, end: int) -> np.ndarray:
-    """The unit before each one; an end stands before the first."""
-    return np.r_[end, units[:-1]]
 
+def _pairs(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unit before each unit, and the units.  Every text ends with an end, which also stands before the next."""
+    units = _joined(batch.column("units"), np.uint16).astype(np.int64)
+    return np.r_[end, units[:-1]], units
 
-def _dense(summed: DataFrame, rows: int, columns: int) -> np.ndarray:
-    """At most rows * columns sums as a matrix."""
-    found, matrix = summed.toPandas(), np.zeros(rows * columns)
-    matrix[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(float)
-    return matrix.reshape(rows, columns)
 
+def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each item of a column of lists, and the items."""
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
-def _classes(training: DataFrame, end: int) -> np.ndarray:
-    """The class of every unit."""
 
-    def core_pairs(units):
-        before = _after(units, end)
-        both = (before < CORE) & (units < CORE)
-        return [(before[both], units[both])]
+def _other_words(training: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
+    """(code, near) for each word that is not frequent, near = the units before and after each of its places; and (code, other, side) for each pair of such words."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, units = _pairs(batch, end)
+            at = np.flatnonzero(units == OTHER)
+            codes = _joined(batch.column("rare"), np.int64)
+            follows = np.r_[False, np.diff(at) == 1][: len(at)]
+            last = pa.array(np.r_[0, codes[:-1]][: len(at)], pa.int64(), mask=~follows)
+            yield pa.RecordBatch.from_pydict({"code": codes, "near": before[at] | np.r_[units[1:], end][at] << 16, "last": last})
+
+    found = training.select("units", "rare").mapInArrow(places, "code long, near long, last long")
+    pairs = found.filter("last is not null")
+    links = pairs.select("code", F.col("last").alias("other"), F.lit(0).alias("side")).unionByName(
+        pairs.select(F.col("last").alias("code"), F.col("code").alias("other"), F.lit(_SIDE).alias("side"))
+    )
+    return found.groupBy("code").agg(F.collect_list("near").alias("near")), links
+
 
-    bigrams = _dense(_summed(training, CORE, core_pairs), CORE, CORE)
-    core = exchange(bigrams)
-    one_hot = np.eye(CLASSES)[core]
-    pairs = one_hot.T @ bigrams @ one_hot + SMOOTHING
+def _likeliest(seen: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The likeliest class of each word by the classes seen before and after it; the old one if none is better."""
+    pairs = pairs + SMOOTHING
     into, out_of = np.log(pairs / pairs.sum(0)), np.log(pairs / pairs.sum(1, keepdims=True))
+    gain = seen[:, 0, :CLASSES] @ into + seen[:, 1, :CLASSES] @ out_of.T
+    best, rows = gain.argmax(1), np.arange(len(old))
+    stay = (old != NONE) & (gain[rows, np.minimum(old, CLASSES - 1)] >= gain[rows, best] - 1e-9)
+    return np.where(stay, old, best)
+
+
+def _moved(words: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, near = _listed(batch.column("near"))
+            linked_row, linked = _listed(batch.column("linked"))
+            cells = np.r_[row * 2 * _SIDE + classes[near & 0xFFFF], row * 2 * _SIDE + _SIDE + classes[near >> 16], linked_row * 2 * _SIDE + linked]
+            seen = np.bincount(cells, minlength=len(batch) * 2 * _SIDE).reshape(-1, 2, _SIDE)
+            new = _likeliest(seen, batch.column("class").to_numpy(), pairs)
+            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "near": batch.column("near"), "class": pa.array(new, pa.int32())})
+
+    return words.mapInArrow(run, "code long, near array<long>, class int")
+
 
-    def neighbours(units):
-        # Columns 0 to CLASSES - 1: the class before a unit; then the class after it.
-        before = _after(units, end)
-        led, followed = (before < CORE) & (units >= CORE), (before >= CORE) & (units < CORE)
-        return [(units[led], core[before[led]]), (before[followed], CLASSES + core[units[followed]])]
-
-    @F.pandas_udf("int")
-    def likeliest(cells: pd.Series, times: pd.Series) -> pd.Series:
-        best = []
-        for cell, n in zip(cells, times):
-            counts = np.zeros(2 * CLASSES)
-            counts[cell % (2 * CLASSES)] = n
-            best.append(int((counts[:CLASSES] @ into + out_of @ counts[CLASSES:]).argmax()))
-        return pd.Series(best, dtype="int32")
-
-    # Dealt out by unit once; both sums then need no further shuffle.
-    counted = training.select("units").mapInPandas(_cells(2 * CLASSES, neighbours), "cell long, n long")
-    by_unit = counted.withColumn("unit", F.floor(F.col("cell") / (2 * CLASSES))).repartition("unit")
-    seen = by_unit.groupBy("unit", "cell").agg(F.sum("n").alias("n")).groupBy("unit").agg(F.collect_list(F.struct("cell", "n")).alias("seen"))
-    rest = seen.select("unit", likeliest("seen.cell", "seen.n").alias("class")).toPandas()
-    classes = np.zeros(UNITS + ENDINGS, np.int64)
-    classes[:CORE] = core
-    classes[rest["unit"].to_numpy(np.int64)] = rest["class"].to_numpy(np.int64)
-    return classes
+def _with_links(spark: SparkSession, words: DataFrame, links: DataFrame) -> DataFrame:
+    """The words with the classes of those neighbours that are not frequent either."""
+    others = words.select(F.col("code").alias("other"), "class")
+    linked = links.join(others, "other").groupBy("code").agg(F.collect_list((F.col("side") + F.col("class")).cast("long")).alias("linked"))
+    return staged(spark, words.join(linked, "code", "left"), "word_classes")
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    """Mean log likelihood of a word by its class, but for a part that classes do not change."""
+
+    def xlogx(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1))).sum())
+
+    return (xlogx(pairs) - xlogx(pairs.sum(0)) - xlogx(pairs.sum(1))) / max(pairs.sum(), 1)
+
+
+def _classes(spark: SparkSession, training: DataFrame, end: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The frequent words' classes, the other words with theirs, and how often each class follows each."""
+
+    def core_pairs(batch: pa.RecordBatch) -> list[np.ndarray]:
+        before, units = _pairs(batch, end)
+        both = (before < CORE) & (units < CORE)
+        return [before[both] * CORE + units[both]]
+
+    classes = np.full(FREQUENT + 1, NONE)
+    classes[:CORE] = exchange(_summed(training.select("units"), core_pairs, CORE * CORE).reshape(CORE, CORE))
+    words, links = _other_words(training, end)
+    links = staged(spark, links, "word_links")
+    words = _with_links(spark, words.withColumn("class", F.lit(NONE)), links)
+    best = None
+    while True:
+
+        def in_texts(batch: pa.RecordBatch, classes=classes) -> list[np.ndarray]:
+            before, units = _pairs(batch, end)
+            return [units * 2 * _SIDE + classes[before], before * 2 * _SIDE + _SIDE + classes[units]]
+
+        def beside_others(batch: pa.RecordBatch, classes=classes) -> list[np.ndarray]:
+            own = batch.column("class").to_numpy().astype(np.int64)
+            row, near = _listed(batch.column("near"))
+            linked_row, linked = _listed(batch.column("linked"))
+            led = linked < _SIDE
+            before, after = near & 0xFFFF, near >> 16
+            pairs = np.r_[classes[before] * _SIDE + own[row], linked[led] * _SIDE + own[linked_row[led]]]
+            return [before * 2 * _SIDE + _SIDE + own[row], after * 2 * _SIDE + own[row], _NEIGHBOURS + pairs]
+
+        size = _NEIGHBOURS + _SIDE * _SIDE
+        sums = _summed(training.select("units"), in_texts, size) + _summed(words.select("near", "linked", "class"), beside_others, size)
+        seen = sums[:_NEIGHBOURS].reshape(-1, 2, _SIDE)[:FREQUENT]
+        pairs = sums[_NEIGHBOURS:].reshape(_SIDE, _SIDE)[:CLASSES, :CLASSES].copy()
+        for c in range(CLASSES):
+            pairs[:, c] += seen[classes[:FREQUENT] == c, 0, :CLASSES].sum(0)
+        if (classes[:FREQUENT] != NONE).all():
+            reached = _likelihood(pairs)
+            if best and reached < best[0] + LEAST_GAIN:
+                return (best if reached < best[0] else (reached, classes, words, pairs))[1:]
+            best = reached, classes, words, pairs
+        words = _with_links(spark, _moved(words, classes, pairs), links)
+        classes = np.r_[_likeliest(seen, classes[:FREQUENT], pairs), NONE]
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
@@ -211,7 +291,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     counts = docs.filter("not held_out").select("text").mapInPandas(_count_words, "code long, n long")
     counts = staged(spark, counts.groupBy("code").agg(F.sum("n").alias("n")), "word_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    top = counts.orderBy(F.col("n").desc(), "code").limit(UNITS).toPandas()
+    top = counts.orderBy(F.col("n").desc(), "code").limit(FREQUENT).toPandas()
     vocabulary = _Vocabulary(top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
     end = int(vocabulary.units(_codes(""))[0])
 
@@ -222,52 +302,72 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
                 found = _codes(text)
                 coded = vocabulary.units(found)
                 units.append(coded.tobytes())
-                rare.append(found[coded >= UNITS].tobytes())
+                rare.append(found[coded == OTHER].tobytes())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "units": units, "rare": rare})
 
     coded = docs.mapInPandas(encode, "doc_id long, held_out boolean, units binary, rare binary")
     coded = staged(spark, coded.select(F.monotonically_increasing_id().alias("row"), "*"), "encoded")
     training = coded.filter("not held_out")
-    classes = _classes(training, end)
+    classes, others, pairs = _classes(spark, training, end)
 
-    frequent = np.zeros(UNITS + ENDINGS)
+    frequent = np.zeros(FREQUENT + 1)
     frequent[: len(vocabulary.counts)] = vocabulary.counts
-    listed = F.broadcast(spark.createDataFrame(pd.DataFrame({"code": vocabulary.codes}), "code long"))
-    endings = counts.join(listed, "code", "left_anti").groupBy(F.col("code").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    tokens, words = frequent.copy(), (frequent > 0).astype(float)
-    tokens[UNITS + endings["ending"].to_numpy(np.int64)] = endings["n"].to_numpy(float)
-    words[UNITS + endings["ending"].to_numpy(np.int64)] = endings["words"].to_numpy(float)
-    # One more word in each class stands for those never seen.
-    room = np.log10(np.bincount(classes, tokens, CLASSES) + np.bincount(classes, words, CLASSES) + 1)
-    steps = _dense(_summed(training, CLASSES, lambda u: [(classes[_after(u, end)], classes[u])]), CLASSES, CLASSES) + SMOOTHING
+    others = others.select("code", "class", F.size("near").alias("n"))
+    by_class = others.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
+    tokens, words = (np.bincount(classes, w, CLASSES + 1)[:CLASSES] for w in (frequent, frequent > 0))
+    tokens[by_class["class"]] += by_class["n"].to_numpy(float)
+    words[by_class["class"]] += by_class["words"].to_numpy(float)
+    # One more word in each class stands for those never seen; they are taken to be in the likeliest class between their neighbours.
+    room, steps = np.log10(tokens + words + 1), pairs + SMOOTHING
+    overall = np.log10(steps.sum(0) / steps.sum()) - room
     steps = np.log10(steps / steps.sum(1, keepdims=True)) - room
+    between = (np.vstack([overall, steps])[:, None] + np.vstack([np.zeros(CLASSES), steps.T])[None]).argmax(2)
     seen = np.log10(frequent + 1)
+    start = 0 if end == OTHER else int(classes[end])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for packed in batch["units"]:
                 units = np.frombuffer(packed, np.uint16).astype(np.int64)
-                rows.append((len(units), int((units < UNITS).sum()), seen[units].sum(), steps[classes[_after(units, end)], classes[units]].sum()))
+                before = np.r_[end, units[:-1]]
+                both = (before != OTHER) & (units != OTHER)
+                rows.append((len(units), int((units != OTHER).sum()), seen[units].sum(), steps[classes[before[both]], classes[units[both]]].sum()))
             found = pd.DataFrame(rows, columns=["n_tokens", "frequent", "seen", "by_class"])
             yield pd.concat([batch[["row", "doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def other_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The places of words that are not frequent, with the classes of frequent words before and after them, else -1."""
         for batch in batches:
-            counted = [np.unique(np.frombuffer(packed, np.int64), return_counts=True) for packed in batch["rare"]]
-            if counted:
-                rows = np.repeat(batch["row"].to_numpy(np.int64), [len(found) for found, _ in counted])
-                yield pd.DataFrame({"row": rows, "code": np.concatenate([c for c, _ in counted]), "times": np.concatenate([n for _, n in counted])})
+            units = _joined(batch.column("units"), np.uint16)
+            lengths = pc.binary_length(batch.column("units")).to_numpy() // 2
+            known = np.where(units == OTHER, -1, classes[units])
+            before, after = np.r_[start, known[:-1]], np.r_[known[1:], -1]
+            before[np.cumsum(lengths) - lengths], after[np.cumsum(lengths) - 1] = start, -1
+            at = np.flatnonzero(units == OTHER)
+            rows = np.repeat(batch.column("row").to_numpy(), lengths)[at]
+            yield pa.RecordBatch.from_pydict({"row": rows, "place": at, "code": _joined(batch.column("rare"), np.int64), "before": before[at], "after": after[at]})
 
     scored = coded.select("row", "doc_id", "held_out", "units").mapInPandas(
         score, "row long, doc_id long, held_out boolean, n_tokens long, frequent long, seen double, by_class double"
     )
-    rare = coded.select("row", "rare").mapInPandas(rare_words, "row long, code long, times long").join(counts, "code")
-    rare = rare.groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_seen"))
+    step_list, between_list = (F.array(*[F.lit(x) for x in found.ravel().tolist()]) for found in (steps, between))
+
+    def step(first, second):
+        return F.get(step_list, (first * CLASSES + second).cast("int"))
+
+    rare = coded.select("row", "units", "rare").mapInArrow(other_places, "row long, place long, code long, before long, after long")
+    rare = rare.join(others, "code", "left").withColumn("class", F.coalesce("class", F.get(between_list, ((F.col("before") + 1) * (CLASSES + 1) + F.col("after") + 1).cast("int"))))
+    last = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
+    rare = rare.withColumn("before", F.when(F.col("before") < 0, last).otherwise(F.col("before")))
+    both_steps = step(F.col("before"), F.col("class")) + F.when(F.col("after") < 0, 0.0).otherwise(step(F.col("class"), F.col("after")))
+    rare = rare.groupBy("row").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_seen"), F.sum(both_steps).alias("rare_steps")
+    )
     known = F.col("frequent") + F.coalesce("rare_known", F.lit(0))
     counted = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
     base = counted - F.col("n_tokens") * F.log10(F.lit(float(total.tokens + 1 * (total.words + 1))))
-    result = counted + F.col("by_class")
+    result = counted + F.col("by_class") + F.coalesce("rare_steps", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"), result.alias("score"), F.pow(F.lit(10.0), -result / F.col("n_tokens")).alias("perplexity"),
