@@ -96,3 +96,11 @@ def test_own_rules(spark):
     """Made-up sentences and rules."""
     found = scan(spark, ["a b. c d. a b", "c d. a b"], sentences={"x": ["A b"], "y": ["C, d"]}, rules={"xyx": [["x", "y", "x"]], "yx": [["y", "x"]]})
     assert found == {0: (["x", "y", "x"], ["xyx", "yx"]), 1: (["y", "x"], ["yx"])}
+
+
+def test_three_clauses_are_not_two(spark):
+    two = ". ".join(SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary")) + ". "
+    three = two + "Neither the name of the copyright holder nor the names of its contributors " + SENTENCES["bsd-names"][0] + ". "
+    found = scan(spark, [two, three, two + three, three + two])
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert [found[i][1] for i in range(4)] == [both[:1], both[1:], both, both]

@@ -33,6 +33,12 @@ SENTENCES = {
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
+    "bsd-names": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "lgpl-3-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "lgpl-2.1-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"],
+    "agpl-3-grant": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "cc0-waiver": ["has waived all copyright and related or neighboring rights to this work"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
@@ -48,10 +54,19 @@ RULES = {
     "CC-BY-SA-4.0": [["cc-by-sa-4-notice"]],
     "CC-BY-NC-4.0": [["cc-by-nc-4-notice"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
+    "LGPL-3.0-or-later": [["lgpl-3-grant"]],
+    "LGPL-2.1-or-later": [["lgpl-2.1-grant"]],
+    "AGPL-3.0-or-later": [["agpl-3-grant"]],
+    "CC0-1.0": [["cc0-waiver"]],
+    "Unlicense": [["unlicense"]],
     "ISC": [["isc-grant"]],
     "MPL-2.0": [["mpl-2-notice"]],
 }
 
+# Licences whose sentences begin those of a longer one, with the sentence that makes it the longer one.
+UNLESS = {"BSD-2-Clause": "bsd-names"}
+
 # A known sentence ends where the text has a sentence or line end.  One of this many words may follow others
 # on its line, such as a copyright notice that was joined to it; shorter ones have to stand alone.
 LONG = 10
@@ -92,11 +107,15 @@ def scan_licences(
     found = docs.select("doc_id", F.transform(spoken, lambda s: F.element_at(known, F.trim(F.regexp_replace(s, r"[ \n]+", " ")))).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
 
-    def holds(options: Sequence[Sequence[str]]) -> Column:
+    def holds(name: str, options: Sequence[Sequence[str]]) -> Column:
         orders = [".* ".join(f"{s} " for s in option) for option in options]
+        if name in UNLESS:
+            # The longer licence's sentence does not come before the shorter one begins again.
+            orders = [f"{order}(?!(?:(?! {option[0]} ).)*{UNLESS[name]} )" for order, option in zip(orders, options)]
+            orders = [order.replace(".* ", f"(?:(?! {option[0]} ).)* ") for order, option in zip(orders, options)]
         return sequence.rlike("|".join(f" {order}" for order in orders))
 
-    names = F.array(*[F.when(holds(options), F.lit(name)) for name, options in sorted(rules.items())])
+    names = F.array(*[F.when(holds(name, options), F.lit(name)) for name, options in sorted(rules.items())])
     return found.select("doc_id", "sentence_ids", F.filter(names, lambda n: n.isNotNull()).alias("licences"))
 
 
