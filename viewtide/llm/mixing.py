@@ -125,6 +125,10 @@ def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes words of, with their columns and `taken_words`."""
+    """The documents that the mix takes words of, with their columns and `taken_words`.
+
+    Each stands there once and whole.  Readers have to apply `taken_words`: it is
+    above the text's word count for repeated documents and below it for partial ones.
+    """
     sized = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"), F.struct(*docs.columns).alias("row"))
     return mix(sized).filter("taken > 0").select("row.*", F.col("taken").alias("taken_words"))
