@@ -3,92 +3,88 @@
 Such stores name files `<project>/<key>`, and keys embed article titles as
 typed, so names can start with `.` or `_`, hold `/`, `:`, `?`, `*`, `%`,
 `[` or non-ASCII letters.  Spark's file sources skip hidden-looking names
-and treat some characters as glob or escape syntax, so this reader lists
-files itself with `pyarrow.fs` and reads each file whole on the executors.
-Listing yields only paths; contents never pass through the driver.
+and treat some characters as glob or escape syntax, so folders are listed and
+files read with `pyarrow.fs`, both on the executors: no list of paths passes
+through the driver.
+
+A file system may not hold every key as a name (many stop at 255 bytes).  Such
+files have any other name, and the folder `_manifest`, JSON lines of (path,
+project, key) with paths relative to the store, says what they hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql import functions as F
 
-FILES_PER_PARTITION = 256
+from viewtide.session import staged
 
-SCHEMA = StructType(
-    [
-        StructField("project", StringType()),
-        StructField("key", StringType()),
-        StructField("body", StringType()),
-        StructField("modified_at", TimestampType()),
-    ]
-)
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "path string, project string, key string"
+LISTED = "path string, is_folder boolean, modified_at timestamp"
+READ_AT_A_TIME = 64
 
 
-class _Files(InputPartition):
-    def __init__(self, root: str, paths: list[str]):
-        super().__init__(None)
-        self.root = root
-        self.paths = paths
+def file_system(folder: str):
+    """The `pyarrow` file system of a folder and the folder's path in it."""
+    from pyarrow import fs
 
+    system, base = fs.FileSystem.from_uri(folder)
+    return system, base.rstrip("/")
 
-class RawFilesReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.root = options["path"].rstrip("/")
-        self.per_partition = int(options.get("filesPerPartition", FILES_PER_PARTITION))
 
-    def _fs(self):
-        from pyarrow import fs
+def list_raw_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, modified_at) of every file at any depth, whatever its name, but the manifest; paths are relative to `folder`.
 
-        return fs.FileSystem.from_uri(self.root)
+    Each round lists all folders of one depth, shared out among tasks.
+    """
 
-    def partitions(self):
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, base = self._fs()
-        infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
-        paths = sorted(i.path for i in infos if i.type == fs.FileType.File)
-        return [_Files(base, paths[i : i + self.per_partition]) for i in range(0, len(paths), self.per_partition)]
-
-    def read(self, partition: _Files) -> Iterator[tuple]:
-        import datetime as dt
+        system, base = file_system(folder)
+        for batch in batches:
+            for inner in batch["path"]:
+                found = system.get_file_info(fs.FileSelector(f"{base}/{inner}".rstrip("/")))
+                rows = [(i.path[len(base) + 1 :], i.type == fs.FileType.Directory, i.mtime) for i in found]
+                yield pd.DataFrame(rows, columns=["path", "is_folder", "modified_at"]).astype({"modified_at": "datetime64[us, UTC]"})
 
-        filesystem, _ = self._fs()
-        prefix = partition.root.rstrip("/") + "/"
-        for path in partition.paths:
-            relative = path[len(prefix) :] if path.startswith(prefix) else path
-            project, _, key = relative.partition("/")
-            try:
-                with filesystem.open_input_stream(path) as f:
-                    body = f.read().decode("utf-8")
-            except (OSError, UnicodeDecodeError):
-                body = None
-            info = filesystem.get_file_info(path)
-            mtime = info.mtime.astimezone(dt.timezone.utc) if info.mtime is not None else None
-            yield (project, key, body, mtime)
+    folders, files = spark.createDataFrame([("",)], "path string"), None
+    while not folders.isEmpty():
+        found = staged(spark, folders.mapInPandas(listed, LISTED), "listing").where(F.col("path") != MANIFEST)
+        here = found.where(~F.col("is_folder")).select("path", "modified_at")
+        files = here if files is None else files.unionByName(here)
+        folders = found.where("is_folder").select("path").repartition("path")
+    return files
 
 
-class RawFilesSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "viewtide_raw_files"
+def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of the store: project, key, body (null if unreadable), modified_at."""
 
-    def schema(self):
-        return SCHEMA
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = file_system(folder)
 
-    def reader(self, schema):
-        return RawFilesReader(self.options)
-
-
-def read_raw_files(spark: SparkSession, folder: str, files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
-    """One row per file under `folder` at any depth: project, key, body (null if unreadable), modified_at."""
-    spark.dataSource.register(RawFilesSource)
-    return (
-        spark.read.format(RawFilesSource.name())
-        .option("path", folder)
-        .option("filesPerPartition", files_per_partition)
-        .load()
-    )
+        def body(path: str) -> str | None:
+            try:
+                with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    return file.read().decode("utf-8")
+            except (OSError, UnicodeDecodeError):
+                return None
+
+        for batch in batches:
+            for at in range(0, len(batch), READ_AT_A_TIME):
+                part = batch.iloc[at : at + READ_AT_A_TIME]
+                yield part.assign(body=[body(path) for path in part["path"]])
+
+    system, base = file_system(folder)
+    files = list_raw_objects(spark, folder).repartition("path")
+    bodies = files.mapInPandas(read, "path string, modified_at timestamp, body string")
+    project, key = F.split_part("path", F.lit("/"), F.lit(1)), F.expr("substr(path, locate('/', path) + 1)")
+    if system.get_file_info(f"{base}/{MANIFEST}").type.name == "NotFound":
+        return bodies.select(project.alias("project"), key.alias("key"), "body", "modified_at")
+    named = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder.rstrip('/')}/{MANIFEST}")
+    found = bodies.join(named.withColumnsRenamed({"project": "own_project", "key": "own_key"}), "path", "left")
+    return found.select(F.coalesce("own_project", project).alias("project"), F.coalesce("own_key", key).alias("key"), "body", "modified_at")
