@@ -23,16 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm.common import table
-from viewtide.session import broadcast_below, staged
+from viewtide.session import staged
 
 WIDTH = 50
 TRIGGER_BYTES = 20
 BUCKET_BYTES = 24 * 1024 * 1024
-BROADCAST_DOCUMENTS = 400_000
 
 _U = np.uint64
 _BYTE_CODES = np.random.default_rng(23).integers(0, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
@@ -238,7 +237,13 @@ def _match_suffixes(width: int):
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    """One row for each document with its spans, joined where they overlap or touch."""
+    order = Window.partitionBy("doc_id").orderBy("begin", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("begin") > reach, F.lit(True)).cast("int")
+    run = F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = spans.withColumn("apart", apart).withColumn("run", run).groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    return joined.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -255,7 +260,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = WIDTH) ->
     parsed = docs.mapInPandas(_parse(width, buckets), _BUCKETS)
     found = staged(spark, parsed.groupBy("bucket").applyInPandas(_match_phrases(width), _SPANS), "phrases")
     edges = staged(spark, _by_document(found.filter("open")), "edges")
-    texts = docs.join(broadcast_below(edges, edges.count(), BROADCAST_DOCUMENTS), "doc_id")
+    texts = docs.join(edges, "doc_id")
     strings = texts.mapInPandas(_suffixes(width, buckets), _BUCKETS)
     more = strings.groupBy("bucket").applyInPandas(_match_suffixes(width), _SPANS)
     return staged(spark, _by_document(found.filter("not open").unionByName(more)), "repeats")
@@ -278,8 +283,7 @@ def _kept(data: bytes, removed: np.ndarray) -> bytes:
 
 
 def _with_spans(spark: SparkSession, docs: DataFrame, width: int) -> DataFrame:
-    spans = repeated_spans(spark, docs, width)
-    return docs.join(broadcast_below(spans, spans.count(), BROADCAST_DOCUMENTS), "doc_id", "left")
+    return docs.join(repeated_spans(spark, docs, width), "doc_id", "left")
 
 
 def repeat_report(spark: SparkSession, docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -316,7 +320,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
         return pd.Series([_kept(d, _removed(len(d), s)).decode("utf-8", "ignore") for d, s in zip(datas, spans)], dtype="object")
 
     spans = repeated_spans(spark, docs).withColumnRenamed("doc_id", "_repeats_of").withColumnRenamed("spans", "_repeats")
-    joined = docs.join(broadcast_below(spans, spans.count(), BROADCAST_DOCUMENTS), F.col("doc_id") == F.col("_repeats_of"), "left")
+    joined = docs.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left")
     whole = joined.filter("_repeats is null").select(*docs.columns)
     rest = joined.filter("_repeats is not null").withColumn("text", cut("text", "_repeats")).filter(F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
