@@ -4,8 +4,7 @@ Each row is one write of one object: (project, kind, key, body, fetched_at).
 A key recurs when it is refreshed and when the same object is appended twice,
 so every reader resolves "the latest copy": greatest fetched_at, ties broken
 by the greatest body with a null body lowest.  The resolution is a single
-hash aggregate, partially aggregated before the shuffle, so a hot key costs
-no more than its share of the input.
+aggregate, which leaves one copy of a key in each task before the shuffle.
 """
 
 from __future__ import annotations
