@@ -13,8 +13,8 @@ least `MATCHES` of them except about once in a million pairs.
    counted from the signatures of the candidates.
 3. Each list first proposes links to its most typical member only, so a group
    of n copies costs n comparisons.  What is confirmed is merged.  After that
-   only pairs that lie in different components are compared, likeliest first,
-   which loses no connection: a pair within a component cannot change the result.
+   only documents of lists that hold several components are compared, by their
+   differences from a typical member, which loses no connection.
 4. Every proposed link is confirmed on the full shingle sets.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
@@ -141,16 +141,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     tested = _typical_links(posted, percent)
     links = copies.unionAll(_confirmed(spark, docs, tested, width, percent))
     merged = staged(spark, connected_components(spark, links), "merged")
-    rest = staged(spark, _links_between(spark, docs, posted, merged, width, percent), "rest")
-    for likeliest_only in (True, True, False):
-        chosen = _likeliest(rest) if likeliest_only else rest.select("a", "b")
-        links = _confirmed(spark, docs, chosen, width, percent)
-        if not links.isEmpty():
-            known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            merged = staged(spark, connected_components(spark, known.unionAll(links)), "merged")
-        rest = staged(spark, _still_apart(rest.join(chosen, ["a", "b"], "left_anti"), merged), "rest")
-        if rest.isEmpty():
-            break
+    links = staged(spark, _links_between(spark, docs, posted, merged, width, percent), "links")
+    if not links.isEmpty():
+        known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        merged = connected_components(spark, known.unionAll(links))
     found = merged.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sets.join(found, "doc_id", "left").select(
@@ -198,41 +192,91 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TYPICAL_PER_DOCUMENT).select("a", "b")
 
 
-def _still_apart(pairs: DataFrame, merged: DataFrame) -> DataFrame:
-    """The pairs that no chain of links connects yet."""
-    a, b = (merged.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
-    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    return pairs.join(a, "a", "left").join(b, "b", "left").filter(apart).select("a", "b", "matches")
-
-
 def _links_between(spark: SparkSession, docs: DataFrame, posted: DataFrame, merged: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of a list that lie in different components, agree on enough coordinates and can be alike enough.
+    """Links (a, b) between documents of a list that lie in different components.
 
-    In each list, documents outside the component of its most typical member
-    are compared with all of the list; lists of one component give nothing.
+    Lists of one component give nothing.  The others are read by the component
+    of their most typical member, which has one anchor for all of its lists:
+    documents are compared by how they differ from the anchor.
     A shingle that no other document of these lists has cannot be shared, which
     bounds the likeness of a document from above before any pair is made.
     """
-    count = F.pandas_udf(_matches, IntegerType())
-    member = posted.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "value", "doc_id", "n", "short", "typical", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = member.groupBy("value").agg(
-        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component"))["component"].alias("main"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).filter("low != high").select("value", "main")
-    member = staged(spark, member.join(mixed, "value"), "mixed_lists")
+    member = posted.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    lists = member.groupBy("value").agg(
+        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).filter("low != high").select("value", "top", F.col("top.component").alias("main"))
+    anchors = lists.groupBy("main").agg((-F.max("top")["minus_id"]).alias("anchor"))
+    lists = lists.join(anchors, "main").select("value", "main", "anchor")
+    member = member.join(lists, "value").select("anchor", "doc_id", "n", "short", "component", (F.col("component") != F.col("main")).alias("outside")).distinct()
+    member = staged(spark, member, "mixed_lists")
     own = _own_shingles(spark, docs, member.select("doc_id").distinct(), width)
-    member = member.join(own, "doc_id").withColumn("shared", F.col("n") - F.col("own")).filter(F.col("shared") * 100 >= F.col("n") * percent)
-    outside = member.filter("component != main").select(
-        "value", *[F.col(c).alias(f"{to}_a") for c, to in (("doc_id", "id"), ("n", "n"), ("short", "short"), ("component", "component"), ("shared", "shared"))]
+    member = member.join(own, "doc_id").filter(((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent) & (F.col("doc_id") != F.col("anchor"))).drop("own")
+
+    return _links_by_difference(spark, docs, member, width, percent)
+
+
+def _links_by_difference(spark: SparkSession, docs: DataFrame, member: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) of documents of one anchor, one of them outside the anchor's component.
+
+    A difference is a shingle that either the document or the anchor has, not
+    both.  With q = (100 - percent) / (100 + percent), two sets of sizes x and y
+    are alike enough if at most q (x + y) shingles are in one of them only.  So
+    a document with at most q (n + n_anchor) differences is linked to the anchor,
+    and two others of d and e differences have to share (d + e - q (x + y)) / 2
+    of them.  They then share one among the rarest of each: documents are posted
+    under these only, which keeps a large group of near copies from meeting in
+    all pairs.  Pairs that agree on enough coordinates are decided by counting
+    the differences they share.
+    """
+    texts = docs.join(member.select("doc_id").union(member.select("anchor")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = staged(spark, texts, "texts")
+    anchors = texts.select(F.col("doc_id").alias("anchor"), F.col("text").alias("anchor_text"))
+
+    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, base = None, None
+        for batch in batches:
+            rows = []
+            for anchor, anchor_text, text in zip(batch["anchor"], batch["anchor_text"], batch["text"]):
+                if anchor != last:
+                    last, base = anchor, shingle_set(anchor_text, width)
+                rows.append((len(base), np.setxor1d(base, shingle_set(text, width), assume_unique=True).view(np.int64)))
+            found = pd.DataFrame(rows, columns=["n_anchor", "differences"])
+            yield pd.concat([batch[["anchor", "doc_id", "n", "short", "component", "outside"]].reset_index(drop=True), found], axis=1)
+
+    compared = member.join(anchors, "anchor").join(texts, "doc_id").select("anchor", "doc_id", "n", "short", "component", "outside", "anchor_text", "text")
+    compared = compared.mapInPandas(differences, "anchor long, doc_id long, n long, short binary, component long, outside boolean, n_anchor long, differences array<long>")
+    d, n, n_anchor = F.size("differences"), F.col("n"), F.col("n_anchor")
+    linked = d * (100 + percent) <= (n + n_anchor) * (100 - percent)
+    compared = staged(spark, compared.withColumn("linked", linked), "differences")
+
+    # The least number of differences shared with a document that is not linked to the anchor, and with any document.
+    with_unlinked = F.ceil((d * (100 + percent) + (n_anchor - n) * (100 - percent)) / (2 * (100 + percent)))
+    with_any = F.ceil(d - n * (100 - percent) / percent)
+    posted = compared.select("anchor", "doc_id", F.explode("differences").alias("difference"))
+    shared = posted.groupBy("anchor", "difference").agg(F.count(F.lit(1)).alias("listed")).filter("listed > 1")
+    held = posted.join(shared, ["anchor", "difference"]).groupBy("anchor", "doc_id").agg(F.sort_array(F.collect_list(F.struct("listed", "difference"))).alias("lists"))
+    sizes = compared.select(
+        "anchor", "doc_id", "n", "component", (F.col("outside") & ~F.col("linked")).alias("asks"),
+        F.greatest(F.lit(1), with_any, with_unlinked).alias("with_unlinked"), F.greatest(F.lit(1), with_any).alias("with_any"),
     )
-    rest = member.select("value", "main", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "short", "component", "shared")
-    apart = (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("b")))
-    # intersection / (n_a + n_b - intersection) >= percent / 100, with the greatest intersection possible
-    possible = F.least("shared_a", "shared") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    pairs = outside.join(rest, "value").filter(apart & possible).select(F.col("id_a").alias("a"), "b", "short_a", "short").distinct()
-    return pairs.select("a", "b", count("short_a", "short").alias("matches")).filter(F.col("matches") >= MATCHES)
+    held = staged(spark, held.join(sizes, ["anchor", "doc_id"]), "shared_differences")
+
+    def rarest(least: str) -> Column:
+        """Differences that one document alone has come first in the order and take places of the prefix."""
+        places = F.greatest(F.lit(0), F.size("lists") - F.col(least) + 1).cast("int")
+        return F.explode(F.slice("lists", F.lit(1), places)["difference"]).alias("difference")
+
+    asking = held.filter("asks").select("anchor", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), rarest("with_any"))
+    listed = held.select("anchor", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "component", "asks", rarest("with_unlinked"))
+    once = ~F.col("asks") | (F.col("a") < F.col("b"))
+    pairs = asking.join(listed, ["anchor", "difference"]).filter((F.col("of_a") != F.col("component")) & _near_sizes(percent) & once)
+    pairs = staged(spark, pairs.select("anchor", "a", "b", "n_a", "n_b").distinct(), "pairs")
+    a, b = (compared.select("anchor", F.col("doc_id").alias(c), F.col("short").alias(f"short_{c}"), F.col("differences").alias(f"from_{c}")) for c in ("a", "b"))
+    matches = F.pandas_udf(_matches, IntegerType())
+    both = pairs.join(a, ["anchor", "a"]).join(b, ["anchor", "b"]).filter(matches("short_a", "short_b") >= MATCHES)
+    apart = F.size("from_a") + F.size("from_b") - 2 * F.size(F.array_intersect("from_a", "from_b"))
+    links = both.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+    return links.unionAll(compared.filter("outside and linked").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b"))).distinct()
 
 
 def _own_shingles(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
