@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,17 +67,20 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(width: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text, width)
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py(), width)
                 if len(shingles):
                     high, low = (int(x) for x in np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64))
-                    rows.append((doc_id, len(shingles), high, low, _signature(shingles).tobytes()))
+                    rows.append((len(shingles), high, low, _signature(shingles).tobytes()))
                 else:
-                    rows.append((doc_id, 0, 0, 0, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_high", "set_low", "signature"])
+                    rows.append((0, 0, 0, None))
+            if rows:
+                sizes, high, low, signatures = zip(*rows)
+                columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(signatures, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_high", "set_low", "signature"])
 
     return run
 
@@ -124,10 +128,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     to: they come back with component_id null and kept true.  Rows repeating a
     doc_id count as copies of one document.  Other columns are not read.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = staged(
         spark,
-        docs.mapInPandas(_signatures(width), "doc_id long, n_shingles long, set_high long, set_low long, signature binary"),
+        docs.mapInArrow(_signatures(width), "doc_id long, n_shingles long, set_high long, set_low long, signature binary"),
         "signatures",
     )
     full = sets.filter("n_shingles > 0 and doc_id is not null")

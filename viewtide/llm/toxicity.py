@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +41,9 @@ LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 MOST_LABELLED = 50_000
 MOST_STEMS = 1_000
+# Words whose kind a task remembers at once, and rows that it hands back at once.
+REMEMBERED = 100_000
+HANDED_BACK = 50_000
 NEAR_WORDS = 3
 FEATURES = ["n_words", "insults", "insult_density", "stems", "stem_density", "near_you", "capitals", "shouted", "exclamations", "questions", "symbols", "obfuscated"]
 _INSULT, _STEM, _YOU, _SHOUTED, _OBFUSCATED = 1, 2, 4, 8, 16
@@ -64,7 +69,7 @@ class _WordKinds(dict):
         plain = lower.translate(LOOKALIKES) if mixed else lower
         kind = _INSULT * (plain in self.insults) | _STEM * any(s in self.stems for s in _stems(plain)) | _YOU * (lower in self.second)
         kind |= _SHOUTED * (len(bare) > 2 and bare.isupper()) | _OBFUSCATED * mixed
-        if len(self) > 400_000:
+        if len(self) > REMEMBERED:
             self.clear()
         self[word] = kind
         return kind
@@ -98,13 +103,13 @@ def text_features(docs: DataFrame, stems: frozenset[str]) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), *(f"{n} double" for n in FEATURES)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = _WordKinds(stems)
         for batch in batches:
-            found = np.array([_features(t, kinds) for t in batch["text"]], float).reshape(-1, len(FEATURES))
-            yield pd.concat([batch[kept].reset_index(drop=True), pd.DataFrame(found, columns=FEATURES)], axis=1)
+            found = np.array([_features(t.as_py(), kinds) for t in batch.column("text")], float).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, found.T.copy())], names=[*kept, *FEATURES])
 
-    return docs.mapInPandas(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def toxic_stems(labelled: DataFrame) -> frozenset[str]:
@@ -118,7 +123,9 @@ def toxic_stems(labelled: DataFrame) -> frozenset[str]:
                 for text in texts:
                     found.update({s for w in set(text.lower().split()) for s in _stems(w.strip(_STRIPPED)) if len(s) > 3})
                 found[""] = len(texts)
-                yield pd.DataFrame({"stem": list(found), "toxic": toxic, "held_by": list(found.values())})
+                rows = iter(found.items())
+                while some := list(islice(rows, HANDED_BACK)):
+                    yield pd.DataFrame(some, columns=["stem", "held_by"]).assign(toxic=toxic)
 
     counted = labelled.mapInPandas(count, "stem string, toxic int, held_by long")
     toxic, clean = (F.sum(F.when(F.col("toxic") == k, F.col("held_by")).otherwise(0)) for k in (1, 0))
