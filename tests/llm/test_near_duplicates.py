@@ -1,5 +1,6 @@
 import random
 
+from viewtide.llm import near_duplicates as module
 from viewtide.llm.near_duplicates import keep_one_of_each, near_duplicates
 from viewtide.operators.components import connected_components
 
@@ -54,6 +55,26 @@ def test_equals_all_pairs(spark):
         assert found == brute_force(rows, width, 80)
 
 
+def test_large_group_with_members_on_both_sides_of_the_threshold(spark, monkeypatch):
+    """Invented texts: many copies of one text, edited so much that some are linked to few others or to none."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(80)]
+    base = rng.choices(words, k=70)
+    texts = []
+    for i in range(160):
+        edited = list(base)
+        for _ in range(rng.randint(0, 11)):
+            edited[rng.randrange(len(edited))] = rng.choice(words)
+        texts += [" ".join(edited)] * (1 + (i % 50 == 0))
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, 2, 80)
+    assert len({component for _, component in expected.values()}) > 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for short in (4, 1000):
+        monkeypatch.setattr(module, "SHORT_LIST", short)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark, docs, 2).collect()} == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f g", "x"), (1, "a b c d e f g", "x"), (None, "a b c d e f g", "y"), (3, None, "z"), (4, "a b c d e f g", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

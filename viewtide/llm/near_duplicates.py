@@ -14,7 +14,7 @@ least `MATCHES` of them except about once in a million pairs.
 3. Each list first proposes links to its most typical member only, so a group
    of n copies costs n comparisons.  What is confirmed is merged.  After that
    only documents of lists that hold several components are compared, by their
-   differences from a typical member, which loses no connection.
+   differences from a typical member where lists are long, which loses no connection.
 4. Every proposed link is confirmed on the full shingle sets.
 """
 
@@ -38,6 +38,8 @@ COORDINATES = 48
 MATCHES = 25
 TYPICAL_PER_DOCUMENT = 3
 BROADCAST_IDS = 2_000_000
+# Members of lists up to this length are compared with each other, those of longer ones by their differences.
+SHORT_LIST = 64
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -97,6 +99,11 @@ def _matches(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).sum(axis=1).astype("int32"))
 
 
+def _agreeing(a: str, b: str) -> Column:
+    """On how many coordinates two short signatures agree."""
+    return F.pandas_udf(_matches, IntegerType())(a, b)
+
+
 def _short(signature: pd.Series) -> pd.Series:
     """One byte of each coordinate: agreeing coordinates agree on it, so none is missed by counting it."""
     return pd.Series([np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in signature])
@@ -199,24 +206,39 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
 def _links_between(spark: SparkSession, docs: DataFrame, posted: DataFrame, merged: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of a list that lie in different components.
 
-    Lists of one component give nothing.  The others are read by the component
-    of their most typical member, which has one anchor for all of its lists:
-    documents are compared by how they differ from the anchor.
+    Lists of one component give nothing.  In a short list, documents outside
+    the component of its most typical member are compared with all of the list,
+    so a document meets at most SHORT_LIST others there.  Long lists are read by
+    that component, which has one anchor for all of them, and their documents
+    are compared by how they differ from the anchor.
     A shingle that no other document of these lists has cannot be shared, which
     bounds the likeness of a document from above before any pair is made.
     """
     member = posted.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     lists = member.groupBy("value").agg(
-        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).filter("low != high").select("value", "top", F.col("top.component").alias("main"))
-    anchors = lists.groupBy("main").agg((-F.max("top")["minus_id"]).alias("anchor"))
-    lists = lists.join(anchors, "main").select("value", "main", "anchor")
-    member = member.join(lists, "value").select("anchor", "doc_id", "n", "short", "component", (F.col("component") != F.col("main")).alias("outside")).distinct()
-    member = staged(spark, member, "mixed_lists")
+        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component")).alias("top"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("listed"),
+    ).filter("low != high").select("value", "top", F.col("top.component").alias("main"), (F.col("listed") > SHORT_LIST).alias("long"))
+    anchors = lists.filter("long").groupBy("main").agg((-F.max("top")["minus_id"]).alias("anchor"))
+    lists = lists.join(anchors, "main", "left").select("value", "main", "long", "anchor")
+    member = staged(spark, member.join(lists, "value").withColumn("outside", F.col("component") != F.col("main")), "mixed_lists")
     own = _own_shingles(spark, docs, member.select("doc_id").distinct(), width)
-    member = member.join(own, "doc_id").filter(((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent) & (F.col("doc_id") != F.col("anchor"))).drop("own")
+    member = member.join(own, "doc_id").withColumn("shared", F.col("n") - F.col("own")).filter(F.col("shared") * 100 >= F.col("n") * percent)
+    member = staged(spark, member.select("value", "doc_id", "n", "short", "component", "outside", "shared", "long", "anchor"), "mixed_lists")
+
+    sides = [
+        side.select("value", *[F.col(c).alias(f"{c}_{to}") for c in ("doc_id", "n", "short", "component", "outside", "shared")])
+        for to, side in (("a", member.filter("outside and not long")), ("b", member.filter("not long")))
+    ]
+    apart = (F.col("component_a") != F.col("component_b")) & (~F.col("outside_b") | (F.col("doc_id_a") < F.col("doc_id_b")))
+    # intersection / (n_a + n_b - intersection) >= percent / 100, with the greatest intersection possible
+    possible = F.least("shared_a", "shared_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    pairs = sides[0].join(sides[1], "value").filter(apart & possible)
+    pairs = pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"), _agreeing("short_a", "short_b").alias("matches"))
+    links = _confirmed(spark, docs, pairs.filter(F.col("matches") >= MATCHES).select("a", "b").distinct(), width, percent)
 
-    return _links_by_difference(spark, docs, member, width, percent)
+    crowded = member.filter("long and doc_id != anchor").select("anchor", "doc_id", "n", "short", "component", "outside").distinct()
+    return links.unionAll(_links_by_difference(spark, docs, staged(spark, crowded, "long_lists"), width, percent))
 
 
 def _links_by_difference(spark: SparkSession, docs: DataFrame, member: DataFrame, width: int, percent: int) -> DataFrame:
@@ -276,8 +298,7 @@ def _links_by_difference(spark: SparkSession, docs: DataFrame, member: DataFrame
     pairs = asking.join(listed, ["anchor", "difference"]).filter((F.col("of_a") != F.col("component")) & _near_sizes(percent) & once)
     pairs = staged(spark, pairs.select("anchor", "a", "b", "n_a", "n_b").distinct(), "pairs")
     a, b = (compared.select("anchor", F.col("doc_id").alias(c), F.col("short").alias(f"short_{c}"), F.col("differences").alias(f"from_{c}")) for c in ("a", "b"))
-    matches = F.pandas_udf(_matches, IntegerType())
-    both = pairs.join(a, ["anchor", "a"]).join(b, ["anchor", "b"]).filter(matches("short_a", "short_b") >= MATCHES)
+    both = pairs.join(a, ["anchor", "a"]).join(b, ["anchor", "b"]).filter(_agreeing("short_a", "short_b") >= MATCHES)
     apart = F.size("from_a") + F.size("from_b") - 2 * F.size(F.array_intersect("from_a", "from_b"))
     links = both.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
     return links.unionAll(compared.filter("outside and linked").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b"))).distinct()
