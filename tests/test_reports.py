@@ -127,3 +127,11 @@ def test_list_reports_small(spark):
     assert integrity["2024-01-02"] == (1, True, False, False)
     gaps = sorted(tuple(r) for r in lists.coverage_report(fact, _cats(spark, [("p", "A", [])])).collect())
     assert gaps == [("p", "missing_day", "2024-01-03", None), ("p", "uncategorised", "B", 5), ("p", "uncategorised", "C", 18)]
+
+
+def test_trend_of_constant_views_has_no_r2(spark):
+    # Made-up lists: one article never changes, one grows by 5 a day, one is listed too seldom.
+    listed = [("flat", 15, 0), ("up", 15, 5), ("seldom", 2, 0)]
+    fact = _fact(spark, [("p", f"2022-01-{d + 1:02d}", a, 500 + step * d, 1) for a, days, step in listed for d in range(days)])
+    found = {r.article: (r.n, round(r.slope, 9), round(r.intercept, 6), r.r2 and round(r.r2, 9)) for r in lists.views_trend_regression(fact).collect()}
+    assert found == {"flat": (15, 0.0, 500.0, None), "up": (15, 5.0, 500.0, 1.0)}

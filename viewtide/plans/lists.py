@@ -351,7 +351,7 @@ def views_trend_regression(fact: DataFrame, min_days: int = 14, origin: str = "2
         F.count(F.lit(1)).alias("n"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
-        F.corr("x", "y").alias("r"),
+        F.covar_pop("x", "y").alias("vxy"),
         F.var_pop("y").alias("vy"),
     )
     return agg.where(F.col("n") >= min_days).select(
@@ -360,7 +360,8 @@ def views_trend_regression(fact: DataFrame, min_days: int = 14, origin: str = "2
         "n",
         "slope",
         "intercept",
-        F.when(F.col("vy") > 0, F.col("r") * F.col("r")).alias("r2"),
+        # corr() would divide by zero for an article whose views never change.
+        F.when(F.col("vy") > 0, F.col("slope") * F.col("vxy") / F.col("vy")).alias("r2"),
     )
 
 
