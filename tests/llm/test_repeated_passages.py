@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
+from viewtide.llm import repeated_passages
 from viewtide.llm.repeated_passages import cut_repeats, repeat_report
 
 
@@ -43,6 +46,27 @@ def test_equals_brute_force(spark):
     assert found == brute_force(rows)
 
 
+def test_only_strings_that_may_be_shared_are_compared():
+    # Made-up letters: both texts hold the same 40 bytes, which is too short a passage, and differ around them.
+    rng, width = random.Random(4), 50
+    middle, *sides = ("".join(rng.choices("abcdefghijklmnop", k=k)) for k in (40, 400, 400, 400, 400))
+    texts = [sides[0] + middle + sides[1], sides[2] + middle + sides[3]]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    packed = pa.Table.from_batches(repeated_passages._parse(width, 1)(iter([batch]))).to_pandas()
+    found = repeated_passages._match_phrases(width)(packed)
+    begin, end = found["begin"].to_numpy(), found["end"].to_numpy()
+    assert (end - begin - width + 1).sum() < 31
+
+
+def test_equals_brute_force_in_small_parts(spark, monkeypatch):
+    for name, size in (("SENT_AT_ONCE", 50), ("BUCKET_BYTES", 3000), ("BUCKET_STRINGS", 500)):
+        monkeypatch.setattr(repeated_passages, name, size)
+    rows = made_up_corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: tuple(r)[1:] for r in repeat_report(spark, docs).collect()}
+    assert found == brute_force(rows)
+
+
 def test_stage_and_odd_rows(spark):
     passage = "made-up words that two documents share, more than fifty bytes of them é"
     rows = [(1, passage, 0, "x"), (2, f"own {passage} end", 0, "x"), (3, passage, 0, "x"), (None, passage, 5, "y"), (4, None, None, "z"), (5, "", 0, None)]

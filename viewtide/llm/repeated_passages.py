@@ -9,8 +9,10 @@ them would move the corpus many times over, so texts are parsed first:
 2. Equal phrases of the whole corpus meet in one dictionary.  A phrase that an
    earlier document holds is repeated as a whole, with all strings in it.  This
    settles the inside of long repeats, at a row for some 16 bytes.
-3. Where phrases share a trigger but differ, a repeat begins or ends.  Only for
-   these are the strings themselves, the phrases' suffixes, put in order.
+3. Where phrases share a trigger but differ, a repeat may begin or end.  A
+   string also holds either the bytes before its trigger or those after it, so
+   these have to be shared too.  Only where they are, the strings themselves,
+   the phrases' suffixes, are put in order.
 
 Phrases and suffixes are ordered by 64-bit hashes: equal ones stand together
 in that order just as in the alphabet's.
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,10 @@ from viewtide.session import staged
 
 WIDTH = 50
 TRIGGER_BYTES = 20
-BUCKET_BYTES = 24 * 1024 * 1024
+# What one task orders at a time: the phrases of so many bytes of text, or so many strings; and records that it sends at a time.
+BUCKET_BYTES = 16 * 1024 * 1024
+BUCKET_STRINGS = 1_000_000
+SENT_AT_ONCE = 1_000_000
 
 _U = np.uint64
 _BYTE_CODES = np.random.default_rng(23).integers(0, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
@@ -39,10 +45,13 @@ _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = 28
 
-_PHRASE = np.dtype([("trigger", "<u4"), ("phrase", "<u8"), ("doc", "<u4"), ("begin", "<u4"), ("more", "u1")])
+# `turn` counts the strings that hold the bytes before the trigger, `before` and `after` are short hashes of the bytes beside it.
+_PHRASE = np.dtype([("trigger", "<u4"), ("phrase", "<u8"), ("doc", "<u4"), ("begin", "<u4"), ("more", "u1"), ("turn", "u1"), ("before", "<u2"), ("after", "<u2")])
+_PHRASE_BITS = _U((1 << 48) - 1)
 _STRING = np.dtype([("phrase", "<u8"), ("doc", "<u4"), ("begin", "<u4")])
 _SPANS = "doc_id long, begin int, end int, open boolean"
 _BUCKETS = "bucket int, docs binary, records binary, settled binary"
+_BUCKET_ROWS = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("records", pa.binary()), ("settled", pa.binary())])
 _SETTLED = np.dtype([("doc", "<i8"), ("begin", "<i4"), ("end", "<i4")])
 
 
@@ -73,8 +82,8 @@ class _Hashes:
         return mixed ^ (mixed >> _U(32))
 
 
-def _phrases(data: np.ndarray, width: int, powers: _Powers) -> tuple[np.ndarray, ...]:
-    """Trigger hash, phrase hash, first string and number of more strings of each phrase of a text of `width` bytes or more."""
+def _phrases(data: np.ndarray, width: int, powers: _Powers) -> np.ndarray:
+    """The phrases of a text of `width` bytes or more, in order; `doc` is left at 0."""
     hashes, n = _Hashes(data, powers), len(data)
     pieces = hashes.of(slice(0, n - TRIGGER_BYTES + 1), slice(TRIGGER_BYTES, n + 1))
     low = _U((1 << _PLACE_BITS) - 1)
@@ -87,7 +96,21 @@ def _phrases(data: np.ndarray, width: int, powers: _Powers) -> tuple[np.ndarray,
     place = least & low
     first = np.r_[0, np.flatnonzero(place[1:] != place[:-1]) + 1]
     last = np.r_[first[1:], len(place)] - 1
-    return least[first] >> _U(_PLACE_BITS), hashes.of(first, last + width), first, last - first
+    found = np.zeros(len(first), _PHRASE)
+    found["trigger"] = least[first] >> _U(_PLACE_BITS) & _U(0xFFFFFFFF)
+    found["phrase"] = hashes.of(first, last + width) & _PHRASE_BITS
+    found["begin"], found["more"] = first, last - first
+
+    # Strings that begin `half` bytes before the trigger or earlier hold these bytes; all others hold `rest` bytes after it.
+    half = (width - TRIGGER_BYTES) // 2
+    rest = width - TRIGGER_BYTES - half + 1
+    # Places are kept modulo 2^_PLACE_BITS.
+    trigger = first + ((place[first].astype(np.int64) - first) & int(low))
+    found["turn"] = np.clip(trigger - half - first + 1, 0, last - first + 1)
+    found["before"] = hashes.of(np.maximum(trigger - half, 0), trigger) & _U(0xFFFF)
+    end = trigger + TRIGGER_BYTES
+    found["after"] = hashes.of(end, np.minimum(end + rest, n)) & _U(0xFFFF)
+    return found
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -108,8 +131,8 @@ def _first_documents(records: np.ndarray, docs: np.ndarray, *names: str) -> tupl
     return records, ids, ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
 
 
-def _settled(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Spans joined where they overlap or touch, by document."""
+def _settled(ids: np.ndarray, begin: np.ndarray, end: np.ndarray, overlap: int = 0) -> np.ndarray:
+    """Spans joined where they overlap by `overlap` bytes or more, by document."""
     order = np.lexsort([begin, ids])
     ids, begin, end = ids[order], begin[order].astype(np.int64), end[order].astype(np.int64)
     if not len(ids):
@@ -118,13 +141,27 @@ def _settled(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     document = np.cumsum(_runs(ids)) - 1
     reach = np.maximum.accumulate(end + document * (1 << 40)) - document * (1 << 40)
     new = _runs(ids)
-    new[1:] |= begin[1:] > reach[:-1]
+    new[1:] |= begin[1:] + overlap > reach[:-1]
     at = np.flatnonzero(new)
     found = np.zeros(len(at), _SETTLED)
     found["doc"], found["begin"], found["end"] = ids[at], begin[at], reach[np.r_[at[1:], len(ids)] - 1]
     return found
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """The records' first bytes, then their second bytes and so on, compressed: high bytes are mostly alike."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.dtype.itemsize).T.tobytes()
+    return len(records).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
+    kind, n = np.dtype(kind), int.from_bytes(packed[:8], "little")
+    if not n:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(packed[8:], n * kind.itemsize, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).reshape(n)
+
+
 def _dealt(records: np.ndarray, docs: np.ndarray, settled: np.ndarray, buckets: int) -> pd.DataFrame:
     """One row for each bucket of the phrase hashes' or triggers' values, the settled spans spread over the rows."""
     key = (records["trigger"] if "trigger" in records.dtype.names else records["phrase"]) % buckets
@@ -135,19 +172,19 @@ def _dealt(records: np.ndarray, docs: np.ndarray, settled: np.ndarray, buckets:
         own, passed = records[order[edges[bucket] : edges[bucket + 1]]], settled[bucket::buckets]
         if len(own) or len(passed):
             used, own["doc"] = np.unique(own["doc"], return_inverse=True)
-            rows.append((bucket, docs[used].tobytes(), own.tobytes(), passed.tobytes()))
+            rows.append((bucket, _packed(docs[used]), _packed(own), _packed(passed)))
     return pd.DataFrame(rows, columns=["bucket", "docs", "records", "settled"])
 
 
 def _gathered(group: pd.DataFrame, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     docs, records, at = [], [], 0
     for packed_docs, packed in zip(group["docs"], group["records"]):
-        own = np.frombuffer(packed, kind).copy()
+        own = _unpacked(packed, kind)
         own["doc"] += at
-        docs.append(np.frombuffer(packed_docs, np.int64))
+        docs.append(_unpacked(packed_docs, np.int64))
         records.append(own)
         at += len(docs[-1])
-    return np.concatenate(records), np.concatenate(docs), np.concatenate([np.frombuffer(s, _SETTLED) for s in group["settled"]])
+    return np.concatenate(records), np.concatenate(docs), np.concatenate([_unpacked(s, _SETTLED) for s in group["settled"]])
 
 
 def _spans(settled: np.ndarray, more: np.ndarray | None = None) -> pd.DataFrame:
@@ -155,74 +192,100 @@ def _spans(settled: np.ndarray, more: np.ndarray | None = None) -> pd.DataFrame:
     return pd.concat(frames)
 
 
-def _parse(width: int, buckets: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sent(parts: list[np.ndarray], docs: np.ndarray, width: int, buckets: int) -> pd.DataFrame:
+    """The parts' phrases or strings, dealt to buckets.
+
+    A later document of the same parts needs no other proof, so what all
+    documents hold is sent once.
+    """
+    records = np.concatenate(parts)
+    is_phrase = "trigger" in records.dtype.names
+    records, ids, least = _first_documents(records, docs, *(("trigger", "phrase") if is_phrase else ("phrase",)))
+    later = ids > least
+    begin = records["begin"][later].astype(np.int64)
+    end = begin + width + (records["more"][later] if is_phrase else 0)
+    return _dealt(records[~later], docs, _settled(ids[later], begin, end), buckets)
+
+
+def _dealing(read, width: int, buckets: int):
+    """A function for mapInArrow that sends what `read` finds in each text of a batch, in parts of bounded size."""
+    most = SENT_AT_ONCE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for batch in batches:
-            parts = []
-            for at, text in enumerate(batch["text"]):
-                data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-                if len(data) >= width:
-                    trigger, phrase, begin, more = _phrases(data, width, powers)
-                    own = np.zeros(len(begin), _PHRASE)
-                    own["trigger"], own["phrase"], own["doc"], own["begin"], own["more"] = trigger & _U(0xFFFFFFFF), phrase, at, begin, more
-                    parts.append(own)
-            if parts:
-                docs = batch["doc_id"].to_numpy(np.int64)
-                records, ids, least = _first_documents(np.concatenate(parts), docs, "trigger", "phrase")
-                # A later document of the same batch needs no other proof, so a phrase that all documents hold is sent once a batch.
-                later = ids > least
-                begin = records["begin"][later]
-                done = _settled(ids[later], begin, begin + records["more"][later] + np.int64(width))
-                yield _dealt(records[~later], docs, done, buckets)
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            parts, held = [], 0
+            for at, own in read(batch, powers):
+                own["doc"] = at
+                parts.append(own)
+                held += len(own)
+                if held >= most:
+                    yield pa.RecordBatch.from_pandas(_sent(parts, docs, width, buckets), _BUCKET_ROWS, preserve_index=False)
+                    parts, held = [], 0
+            if held:
+                yield pa.RecordBatch.from_pandas(_sent(parts, docs, width, buckets), _BUCKET_ROWS, preserve_index=False)
 
     return run
 
 
+def _parse(width: int, buckets: int):
+    def read(batch: pa.RecordBatch, powers: _Powers) -> Iterator[tuple[int, np.ndarray]]:
+        for at, text in enumerate(batch.column("text")):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            if len(data) >= width:
+                yield at, _phrases(data, width, powers)
+
+    return _dealing(read, width, buckets)
+
+
+def _contested(records: np.ndarray, ids: np.ndarray, side: str) -> np.ndarray:
+    """Which records share trigger and `side` with a different phrase of another document."""
+    key = records["trigger"].astype(_U) << _U(16) | records[side]
+    order = np.argsort(key)
+    key, phrase, ids = key[order], records["phrase"][order], ids[order]
+    new = _runs(key)
+    at = np.flatnonzero(new)
+    found = np.zeros(len(records), bool)
+    if len(at):
+        differ = np.minimum.reduceat(phrase, at) < np.maximum.reduceat(phrase, at)
+        apart = np.minimum.reduceat(ids, at) < np.maximum.reduceat(ids, at)
+        found[order] = (differ & apart)[np.cumsum(new) - 1]
+    return found
+
+
 def _match_phrases(width: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         records, docs, settled = _gathered(group, _PHRASE)
         records, ids, least = _first_documents(records, docs, "trigger", "phrase")
-        if not len(records):
-            return _spans(settled)
         later = ids > least
-        begin = records["begin"].astype(np.int64)
-        end = begin + records["more"] + width
-        done = _settled(ids[later], begin[later], end[later])
-        at = np.flatnonzero(_runs(records["trigger"]))
-        differ = np.add.reduceat(_runs(records["trigger"], records["phrase"]).astype(np.int64), at) > 1
-        apart = np.minimum.reduceat(ids, at) < np.maximum.reduceat(ids, at)
-        is_open = np.repeat(differ & apart, np.diff(np.r_[at, len(ids)])) & ~later
-        return _spans(np.concatenate([settled, done]), _settled_alone(ids[is_open], begin[is_open], end[is_open]))
+        begin = records["begin"][later].astype(np.int64)
+        done = _settled(ids[later], begin, begin + records["more"][later] + width)
+        records, ids = records[~later], ids[~later]
+        turn, strings = records["turn"].astype(np.int64), records["more"].astype(np.int64) + 1
+        before, after = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+        for found, side, has in ((before, "before", turn > 0), (after, "after", turn < strings)):
+            found[has] = _contested(records[has], ids[has], side)
+        # From the first to the last string that may be shared.
+        is_open = before | after
+        begin = records["begin"] + np.where(before, 0, turn)
+        end = records["begin"] + np.where(after, strings, turn) - 1 + width
+        return _spans(np.concatenate([settled, done]), _settled(ids[is_open], begin[is_open], end[is_open], width - 1))
 
     return run
 
 
-def _settled_alone(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    found = np.zeros(len(ids), _SETTLED)
-    found["doc"], found["begin"], found["end"] = ids, begin, end
-    return found
-
-
 def _suffixes(width: int, buckets: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = _Powers()
-        for batch in batches:
-            parts = []
-            for at, (text, spans) in enumerate(zip(batch["text"], batch["spans"])):
-                hashes = _Hashes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), powers)
-                begin = np.unique(np.concatenate([np.arange(s["begin"], s["end"] - width + 1) for s in spans]))
-                own = np.zeros(len(begin), _STRING)
-                own["phrase"], own["doc"], own["begin"] = hashes.of(begin, begin + width), at, begin
-                parts.append(own)
-            if parts:
-                docs = batch["doc_id"].to_numpy(np.int64)
-                records, ids, least = _first_documents(np.concatenate(parts), docs, "phrase")
-                later = ids > least
-                begin = records["begin"][later].astype(np.int64)
-                yield _dealt(records[~later], docs, _settled(ids[later], begin, begin + width), buckets)
+    def read(batch: pa.RecordBatch, powers: _Powers) -> Iterator[tuple[int, np.ndarray]]:
+        for at, (text, spans) in enumerate(zip(batch.column("text"), batch.column("spans"))):
+            hashes = _Hashes(np.frombuffer(text.as_buffer(), np.uint8), powers)
+            begin, end = (a.to_numpy() for a in spans.values.flatten())
+            begin = np.concatenate([np.arange(b, e - width + 1) for b, e in zip(begin, end)])
+            own = np.zeros(len(begin), _STRING)
+            own["phrase"], own["begin"] = hashes.of(begin, begin + width), begin
+            yield at, own
 
-    return run
+    return _dealing(read, width, buckets)
 
 
 def _match_suffixes(width: int):
@@ -236,11 +299,11 @@ def _match_suffixes(width: int):
     return run
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    """One row for each document with its spans, joined where they overlap or touch."""
+def _by_document(spans: DataFrame, overlap: int = 0) -> DataFrame:
+    """One row for each document with its spans, joined where they overlap by `overlap` bytes or more."""
     order = Window.partitionBy("doc_id").orderBy("begin", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("begin") > reach, F.lit(True)).cast("int")
+    apart = F.coalesce(F.col("begin") + overlap > reach, F.lit(True)).cast("int")
     run = F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = spans.withColumn("apart", apart).withColumn("run", run).groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
     return joined.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
@@ -257,12 +320,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = WIDTH) ->
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total // BUCKET_BYTES + 1, min(12, total // 100_000 + 1))
-    parsed = docs.mapInPandas(_parse(width, buckets), _BUCKETS)
-    found = staged(spark, parsed.groupBy("bucket").applyInPandas(_match_phrases(width), _SPANS), "phrases")
-    edges = staged(spark, _by_document(found.filter("open")), "edges")
-    texts = docs.join(edges, "doc_id")
-    strings = texts.mapInPandas(_suffixes(width, buckets), _BUCKETS)
-    more = strings.groupBy("bucket").applyInPandas(_match_suffixes(width), _SPANS)
+    parsed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_parse(width, buckets), _BUCKETS)
+    # As many partitions as buckets, so that a task's share does not grow with the corpus.
+    found = staged(spark, parsed.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_match_phrases(width), _SPANS), "phrases")
+    # Spans that overlap by less have no string in common, and none lies across them.
+    edges = staged(spark, _by_document(found.filter("open"), width - 1), "edges")
+    n_strings = edges.select(F.explode("spans").alias("s")).agg(F.sum(F.col("s.end") - F.col("s.begin") - (width - 1))).first()[0] or 0
+    buckets = max(n_strings // BUCKET_STRINGS + 1, min(12, n_strings // 100_000 + 1))
+    texts = docs.join(edges, "doc_id").select(F.col("doc_id").cast("long"), "text", "spans")
+    strings = texts.mapInArrow(_suffixes(width, buckets), _BUCKETS)
+    more = strings.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_match_suffixes(width), _SPANS)
     return staged(spark, _by_document(found.filter("not open").unionByName(more)), "repeats")
 
 
