@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
-from viewtide.plans import traffic, trends
+from pyspark.sql import functions as F
+
+from viewtide.plans import history, traffic, trends
 
 FACT = "project string, date string, article string, views long, rank long"
 
@@ -68,3 +70,20 @@ def test_hits_fill_only_days_without_a_stored_list(spark):
         ("p", "2024-01-02", "C", 2, 1, "hits"), ("p", "2024-01-02", "B", 1, 2, "hits"), ("p", "2024-01-02", "D", 1, 3, "hits"),
         ("q", "2024-01-01", "E", 1, 1, "hits"),
     ], key=repr)
+
+
+def test_listed_days_meet_the_intervals_of_a_title_once(spark):
+    # Made-up lists and intervals: a row that stands twice, a day before all intervals, a category with two intervals.
+    fact = spark.createDataFrame(
+        [("p", d, "A", v, 1) for d, v in (("2024-01-01", 1), ("2024-1-5", 10), ("2024-01-05", 10), ("2024-01-20", 100), ("2024-01-30", None))],
+        "project string, date string, article string, views long, rank long",
+    )
+    spans = [("X", "2024-01-03", "2024-01-10"), ("Y", "2024-01-03", None), ("X", "2024-01-25", None), ("Z", "2024-01-10", "2024-01-25")]
+    held = spark.createDataFrame([("p", "A", *s) for s in spans], "project string, title string, category string, valid_from string, valid_to string")
+    held = held.withColumn("valid_from", F.col("valid_from").cast("timestamp")).withColumn("valid_to", F.col("valid_to").cast("timestamp"))
+    found = history.views_asof_categories(fact, held)
+    assert {tuple(r) for r in found.select("date", "category", "views", "n_articles").collect()} == {
+        ("2024-01-01", "X", 1, 1), ("2024-01-01", "Y", 1, 1), ("2024-01-05", "X", 20, 1), ("2024-01-05", "Y", 20, 1),
+        ("2024-01-20", "Y", 100, 1), ("2024-01-20", "Z", 100, 1), ("2024-01-30", "X", None, 1), ("2024-01-30", "Y", None, 1),
+    }
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()

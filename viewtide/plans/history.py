@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.dates import iso_day
 from viewtide.operators.categories import classify_strict
-from viewtide.operators.facts import dated
+from viewtide.operators.facts import article_day_views
 from viewtide.plans import inputs
 
 
@@ -21,7 +21,8 @@ def accepted_copies(raw: DataFrame) -> DataFrame:
 
     Identical repeats count once; of copies written at the same instant the
     greatest body wins.  Output: project, key, idx (1-based among accepted
-    copies), fetched_at, title, names (distinct non-null category names).
+    copies), fetched_at, next_at (of the next accepted copy), title, names
+    (distinct non-null category names).
     """
     copies = (
         raw.where(F.col("kind") == "categories")
@@ -37,25 +38,24 @@ def accepted_copies(raw: DataFrame) -> DataFrame:
         F.array_distinct(F.filter("categories", lambda c: c.isNotNull())).alias("names"),
     )
     w = Window.partitionBy("project", "key").orderBy("fetched_at")
-    return accepted.withColumn("idx", F.row_number().over(w))
+    return accepted.withColumn("idx", F.row_number().over(w)).withColumn("next_at", F.lead("fetched_at").over(w))
 
 
 def category_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each (title, category) membership."""
     copies = accepted_copies(raw)
-    members = copies.select("project", "key", "idx", "fetched_at", "title", F.explode("names").alias("category"))
+    members = copies.select("project", "key", "idx", "fetched_at", "next_at", "title", F.explode("names").alias("category"))
     w = Window.partitionBy("project", "key", "category").orderBy("idx")
     runs = members.withColumn("run", F.col("idx") - F.row_number().over(w))
     spans = runs.groupBy("project", "key", "category", "run").agg(
-        F.min(F.struct("idx", "fetched_at", "title")).alias("first"), F.max("idx").alias("last_idx")
+        F.min(F.struct("idx", "fetched_at", "title")).alias("first"), F.max(F.struct("idx", "next_at")).alias("last")
     )
-    nxt = copies.select("project", "key", (F.col("idx") - 1).alias("last_idx"), F.col("fetched_at").alias("valid_to"))
-    return spans.join(nxt, ["project", "key", "last_idx"], "left").select(
+    return spans.select(
         "project",
         F.col("first.title").alias("title"),
         "category",
         F.col("first.fetched_at").alias("valid_from"),
-        "valid_to",
+        F.col("last.next_at").alias("valid_to"),
     )
 
 
@@ -84,29 +84,24 @@ def views_asof_categories(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Category totals per day using the membership stored at the end of that day.
 
     A day whose instant falls before any interval of the title takes the
-    earliest intervals that start after it.
+    earliest intervals that start after it.  A title's intervals stand in one
+    row, so a listed day meets them once and not once for each category.
     """
-    days = dated(fact).where(F.col("article").isNotNull()).select("project", "article", "day").distinct()
-    intervals = history.withColumnRenamed("title", "article")
-    cand = days.join(intervals, ["project", "article"]).withColumn(
-        "at", F.to_timestamp(F.date_add("day", 1))
+    held = history.groupBy("project", F.col("title").alias("article")).agg(
+        F.collect_set(F.struct("valid_from", "valid_to", "category")).alias("held")
     )
-    holds = (F.col("valid_from") <= F.col("at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("at")))
-    after = F.col("valid_from") > F.col("at")
-    w = Window.partitionBy("project", "article", "day")
-    picked = (
-        cand.withColumn("holds", holds)
-        .withColumn("any_holds", F.max(holds).over(w))
-        .withColumn("first_after", F.min(F.when(after, F.col("valid_from"))).over(w))
-        .where(F.col("holds") | (~F.col("any_holds") & (F.col("valid_from") == F.col("first_after"))))
-        .select("project", "article", "day", "category")
-        .distinct()
-    )
-    rows = dated(fact).where(F.col("article").isNotNull()).select("project", "article", "day", "views")
+    at = F.to_timestamp(F.date_add("day", 1))
+    holding = F.filter("held", lambda h: (h["valid_from"] <= at) & (h["valid_to"].isNull() | (h["valid_to"] > at)))
+    later = F.filter("held", lambda h: h["valid_from"] > at)
+    first_later = F.filter("later", lambda h: h["valid_from"] == F.col("first_after"))
+    rows = article_day_views(fact).join(held, ["project", "article"])
+    rows = rows.select("project", "day", "views", holding.alias("holding"), later.alias("later"))
+    rows = rows.withColumn("first_after", F.array_min(F.transform("later", lambda h: h["valid_from"])))
+    picked = F.when(F.size("holding") > 0, F.col("holding")).otherwise(first_later)
     return (
-        rows.join(picked, ["project", "article", "day"])
+        rows.select("project", "day", "views", F.explode(F.array_distinct(picked["category"])).alias("category"))
         .groupBy("project", iso_day(F.col("day")).alias("date"), "category")
-        .agg(F.sum("views").alias("views"), F.count_distinct("article").alias("n_articles"))
+        .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("n_articles"))
     )
 
 
