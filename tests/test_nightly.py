@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from viewtide.plans import nightly
 from viewtide.plans.nightly import DATABASE, listed_between, nightly_trend_run
 from viewtide.sources.raw_store import RawStore
 from viewtide.sources.tables import read_table, table_path
@@ -96,3 +97,16 @@ def test_equals_plain_version_and_repeats(spark, request, folder, tmp_path):
     week = listed_between(fact, "2024-01-08", "2024-01-14")
     assert week.count() == fact.where("date between '2024-01-08' and '2024-01-14' or date rlike '^2024-0?1-(0?[89]|1[0-4])$'").count() > 0
     assert "month" in week._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
+def test_topics_count_articles_without_keeping_them_in_each_task(spark):
+    # Made-up lists: one row stands twice, one article has no name.
+    fact = spark.createDataFrame(
+        [("p", "2024-1-5", "A", 10, 1, 202401), ("p", "2024-1-5", "A", 10, 1, 202401), ("p", "2024-01-05", "B", None, 2, 202401), ("p", "2024-01-05", None, 9, 3, 202401)],
+        "project string, date string, article string, views long, rank long, month int",
+    )
+    categories = spark.createDataFrame([("p", "A", ["X"]), ("p", "B", ["X", "Y"])], "project string, title string, categories array<string>")
+    days = spark.sql("select 'p' as project, date'2024-01-05' as day")
+    found = nightly.topics_of_days(days, fact, categories)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [("p", "2024-01-05", 1, "X", 20, 2), ("p", "2024-01-05", 2, "Y", 0, 1)]
+    assert "distinct article" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import iso_day, readable_date
-from viewtide.operators.categories import category_table
-from viewtide.operators.facts import dated, enrich
+from viewtide.operators.categories import category_table, title_category_sets
+from viewtide.operators.facts import article_day_views, dated
 from viewtide.operators.ranking import top_k
 from viewtide.operators.views import views_fact
 from viewtide.plans import inputs
@@ -65,9 +65,10 @@ def topics_of_days(days: DataFrame, fact: DataFrame, categories: DataFrame, k: i
     """The k categories with the most listed views on each of `days` (project, day)."""
     wanted = days.select("project", F.date_format("day", "yyyyMM").cast("int").alias("month"), iso_day(F.col("day")).alias("iso")).distinct()
     listed = dated(fact).withColumn("iso", iso_day(F.col("day"))).join(wanted, ["project", "month", "iso"], "left_semi")
-    rows = enrich(listed.withColumn("date", F.col("iso")), categories).select("project", "date", "article", "views", F.explode("categories").alias("category"))
+    sets = title_category_sets(categories).withColumnRenamed("title", "article")
+    rows = article_day_views(listed).join(sets, ["project", "article"]).select("project", iso_day(F.col("day")).alias("date"), "views", F.explode("categories").alias("category"))
     totals = rows.groupBy("project", "date", "category").agg(
-        F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"), F.count_distinct("article").alias("n_articles")
+        F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"), F.count(F.lit(1)).alias("n_articles")
     )
     ranked = top_k(totals, ["project", "date"], [F.desc("total_views"), F.asc("category")], k, rank_type="int")
     return ranked.select("project", "date", "rank", "category", "total_views", "n_articles")
