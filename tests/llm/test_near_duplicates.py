@@ -75,6 +75,12 @@ def test_large_group_with_members_on_both_sides_of_the_threshold(spark, monkeypa
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark, docs, 2).collect()} == expected
 
 
+def test_coordinates_are_compared_once(spark, capsys):
+    posted = spark.createDataFrame([(1, 5, 9, 20, bytearray(48))], "value long, doc_id long, typical long, n long, short binary")
+    module._typical_links(posted, 80).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f g", "x"), (1, "a b c d e f g", "x"), (None, "a b c d e f g", "y"), (3, None, "z"), (4, "a b c d e f g", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

@@ -75,3 +75,10 @@ def test_stage_and_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(1, passage, 0), (2, "own  end", 8), (None, passage, 5), (4, None, None), (5, "", 0)}
     assert repeat_report(spark, docs.limit(0)).count() == 0
+
+
+def test_texts_are_cut_once(spark, capsys):
+    passage = "made-up words that two documents share, more than fifty bytes of them"
+    docs = spark.createDataFrame([(1, passage, 0), (2, f"own {passage}", 0)], "doc_id long, text string, n_chars long")
+    cut_repeats(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -186,7 +186,8 @@ def _near_sizes(percent: int):
 
 def _typical_links(posted: DataFrame, percent: int) -> DataFrame:
     """Links of each document to the most typical members of its lists, at most a few for each document."""
-    count = F.pandas_udf(_matches, IntegerType())
+    # Spark would move the filter on matches below a deterministic function and count them a second time.
+    count = F.pandas_udf(_matches, IntegerType()).asNondeterministic()
     typical = posted.groupBy("value").agg(
         F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "n", "short")).alias("top"), F.count(F.lit(1)).alias("size")
     ).filter("size > 1")

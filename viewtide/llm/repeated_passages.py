@@ -389,7 +389,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     spans = repeated_spans(spark, docs).withColumnRenamed("doc_id", "_repeats_of").withColumnRenamed("spans", "_repeats")
     joined = docs.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left")
     whole = joined.filter("_repeats is null").select(*docs.columns)
-    rest = joined.filter("_repeats is not null").withColumn("text", cut("text", "_repeats")).filter(F.col("text").rlike(r"\S"))
+    # Spark would move the filter below a deterministic function and cut every text a second time, in a worker of its own.
+    once = cut.asNondeterministic()
+    rest = joined.filter("_repeats is not null").withColumn("text", once("text", "_repeats")).filter(F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return whole.unionByName(rest.select(*docs.columns))
