@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from viewtide.llm import class_model as module
 from viewtide.llm.class_model import exchange, run_class_model, score_texts
 
 
@@ -52,3 +53,21 @@ def test_seldom_words_have_classes_of_their_own(spark):
     docs = spark.createDataFrame(list(enumerate(tried + texts)), "doc_id long, text string")
     found = {r.doc_id: r.score for r in score_texts(spark, docs, F.col("doc_id") < len(tried)).filter("held_out").collect()}
     assert found[0] > found[1] + 0.5 and found[2] > found[3] + 0.5
+
+
+def test_neighbours_of_words_are_not_collected(spark, monkeypatch):
+    """Made-up words, so many that the sums of their neighbours take 32 MB."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.permutation(62_000)) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    collected, to_pandas = [], type(docs).toPandas
+
+    def measured(df):
+        found = to_pandas(df)
+        collected.append(found.memory_usage(deep=True).sum())
+        return found
+
+    monkeypatch.setattr(type(docs), "toPandas", measured)
+    monkeypatch.setattr(module, "LEAST_GAIN", 100.0)  # two rounds are enough here
+    score_texts(spark, docs, F.lit(False))
+    assert collected and max(collected) < 10_000_000

@@ -9,7 +9,8 @@ its class.  Every word of the training texts has a count and a class of its own.
 3. Cluster the CORE most frequent words by exchange, as a start.
 4. In rounds over all training texts, sum the classes next to each word and move
    every word to its likeliest class, until the likelihood stops rising.  The
-   frequent words' classes are sent to all tasks; the others' are a table.
+   frequent words' classes are sent to all tasks; the others' are a table.  Sums
+   stay in tables too; only how often each class follows each is collected.
 5. Score every text by the classes' transitions.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm.common import hashed_words, in_fold, table
-from viewtide.session import staged
+from viewtide.session import run_dir, staged, staged_at
 
 FREQUENT = 60_000
 CORE = 1000
@@ -41,7 +42,10 @@ OTHER = FREQUENT
 NONE = CLASSES
 _SIDE = CLASSES + 1
 _NEIGHBOURS = (FREQUENT + 1) * 2 * _SIDE
-_BLOCK = 1 << 16
+# Sums are added up in blocks of a thousand words; OTHER begins the last one, which also has the pairs of classes.
+_BLOCK = 1000 * 2 * _SIDE
+_LAST = FREQUENT * 2 * _SIDE
+_ROWS = 1000
 
 
 def _codes(text: str | None) -> np.ndarray:
@@ -130,34 +134,44 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, most_sweeps: int = 30)
     return member
 
 
-def _summed(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], list[np.ndarray]], size: int) -> np.ndarray:
-    """How often each cell below `size` is given.  Tasks sum their own rows, then blocks of cells are summed over the tasks."""
+def _task_sums(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], list[np.ndarray]], size: int) -> DataFrame:
+    """(first, width, sums): how often each task's rows give each cell below `size`, in blocks of cells of as few bytes as their sums need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, n = np.zeros(size, np.int64), [], 0
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            for cells in cells_of(batch):
-                waiting.append(cells)
-                n += len(cells)
-                if n > size:
-                    total += np.bincount(np.concatenate(waiting), minlength=size)
-                    waiting, n = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=size)
+            for start in range(0, len(batch), _ROWS):
+                for cells in cells_of(batch.slice(start, _ROWS)):
+                    np.add.at(total, cells, 1)
         for first in range(0, size, _BLOCK):
             part = total[first : first + _BLOCK]
             if part.any():
-                yield pa.RecordBatch.from_pydict({"first": [first], "sums": [part.tobytes()]})
+                part = part.astype(np.min_scalar_type(part.max()))
+                yield pa.RecordBatch.from_pydict({"first": [first], "width": [part.itemsize], "sums": [part.tobytes()]})
+
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "first long, width long, sums binary")
+
+
+def _added(parts: pd.DataFrame) -> np.ndarray:
+    return sum(np.frombuffer(part, f"u{width}").astype(np.int64) for width, part in zip(parts["width"], parts["sums"]))
+
+
+def _core_bigrams(training: DataFrame, end: int) -> np.ndarray:
+    """How often each of the CORE most frequent words follows each."""
+
+    def cells(batch: pa.RecordBatch) -> list[np.ndarray]:
+        before, units = _pairs(batch, end)
+        both = (before < CORE) & (units < CORE)
+        return [before[both] * CORE + units[both]]
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"first": parts["first"][:1], "sums": [sum(np.frombuffer(p, np.int64) for p in parts["sums"]).tobytes()]})
+        return pd.DataFrame({"first": parts["first"][:1], "sums": [_added(parts).tobytes()]})
 
-    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    found = rows.coalesce(tasks).mapInArrow(run, "first long, sums binary").groupBy("first").applyInPandas(add, "first long, sums binary")
-    total = np.zeros(size)
+    found = _task_sums(training.select("units"), cells, CORE * CORE).groupBy("first").applyInPandas(add, "first long, sums binary")
+    total = np.zeros(CORE * CORE)
     for first, sums in found.toPandas().itertuples(index=False):
         total[first : first + _BLOCK] = np.frombuffer(sums, np.int64)
-    return total
+    return total.reshape(CORE, CORE)
 
 
 def _joined(column: pa.Array, kind) -> np.ndarray:
@@ -177,7 +191,7 @@ def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _other_words(training: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
-    """(code, near) for each word that is not frequent, near = the units before and after each of its places; and (code, other, side) for each pair of such words."""
+    """(code, near) for each word that is not frequent, near = the units before and after each of its places in 16 bits each; and (code, last) for each pair of such words."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,14 +200,11 @@ def _other_words(training: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
             codes = _joined(batch.column("rare"), np.int64)
             follows = np.r_[False, np.diff(at) == 1][: len(at)]
             last = pa.array(np.r_[0, codes[:-1]][: len(at)], pa.int64(), mask=~follows)
-            yield pa.RecordBatch.from_pydict({"code": codes, "near": before[at] | np.r_[units[1:], end][at] << 16, "last": last})
+            near = (before[at] | np.r_[units[1:], end][at] << 16).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_pydict({"code": codes, "near": near, "last": last})
 
-    found = training.select("units", "rare").mapInArrow(places, "code long, near long, last long")
-    pairs = found.filter("last is not null")
-    links = pairs.select("code", F.col("last").alias("other"), F.lit(0).alias("side")).unionByName(
-        pairs.select(F.col("last").alias("code"), F.col("code").alias("other"), F.lit(_SIDE).alias("side"))
-    )
-    return found.groupBy("code").agg(F.collect_list("near").alias("near")), links
+    found = training.select("units", "rare").mapInArrow(places, "code long, near int, last long")
+    return found.groupBy("code").agg(F.collect_list("near").alias("near")), found.filter("last is not null").select("code", "last")
 
 
 def _likeliest(seen: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -206,24 +217,94 @@ def _likeliest(seen: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarr
     return np.where(stay, old, best)
 
 
+def _beside(words: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each place of the words, and the units before and after it."""
+    row, near = _listed(words.column("near"))
+    return row, near & 0xFFFF, near >> 16 & 0xFFFF
+
+
 def _moved(words: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(code, class): the likeliest class of each word that is not frequent."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, near = _listed(batch.column("near"))
+            row, before, after = _beside(batch)
             linked_row, linked = _listed(batch.column("linked"))
-            cells = np.r_[row * 2 * _SIDE + classes[near & 0xFFFF], row * 2 * _SIDE + _SIDE + classes[near >> 16], linked_row * 2 * _SIDE + linked]
+            cells = np.r_[row * 2 * _SIDE + classes[before], row * 2 * _SIDE + _SIDE + classes[after], linked_row * 2 * _SIDE + linked]
             seen = np.bincount(cells, minlength=len(batch) * 2 * _SIDE).reshape(-1, 2, _SIDE)
             new = _likeliest(seen, batch.column("class").to_numpy(), pairs)
-            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "near": batch.column("near"), "class": pa.array(new, pa.int32())})
+            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "class": pa.array(new, pa.int32())})
+
+    return words.select("code", "near", "linked", "class").mapInArrow(run, "code long, class int")
+
+
+def _with_links(places: DataFrame, moved: DataFrame, follows: DataFrame) -> DataFrame:
+    """The words' places with their new classes and those of their neighbours that are not frequent either."""
+    links = follows.select("code", F.col("last").alias("other"), F.lit(0).alias("side")).unionAll(
+        follows.select(F.col("last").alias("code"), F.col("code").alias("other"), F.lit(_SIDE).alias("side"))
+    )
+    others = moved.select(F.col("code").alias("other"), "class")
+    linked = links.join(others, "other").groupBy("code").agg(F.collect_list(F.col("side") + F.col("class")).alias("linked"))
+    # Spark takes long to hand many null lists to Python; empty ones are quick.
+    return places.join(moved, "code").join(linked, "code", "left").withColumn("linked", F.coalesce("linked", F.array().cast("array<int>")))
+
 
-    return words.mapInArrow(run, "code long, near array<long>, class int")
+def _neighbours(spark: SparkSession, training: DataFrame, end: int, classes: np.ndarray, words: DataFrame | None) -> tuple[DataFrame, np.ndarray]:
+    """The classes seen beside the frequent words, in blocks (first, sums), and how often each class follows each.
 
+    Without `words`, those that are not frequent have no class yet and count for nothing.
+    """
+
+    def in_texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+        before, units = _pairs(batch, end)
+        return [units * 2 * _SIDE + classes[before], before * 2 * _SIDE + _SIDE + classes[units]]
+
+    def beside_others(batch: pa.RecordBatch) -> list[np.ndarray]:
+        own = batch.column("class").to_numpy().astype(np.int64)
+        row, before, after = _beside(batch)
+        linked_row, linked = _listed(batch.column("linked"))
+        led = linked < _SIDE
+        pairs = np.r_[classes[before] * _SIDE + own[row], linked[led] * _SIDE + own[linked_row[led]]]
+        return [before * 2 * _SIDE + _SIDE + own[row], after * 2 * _SIDE + own[row], _NEIGHBOURS + pairs]
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        first, total = int(parts["first"].iloc[0]), _added(parts)
+        if first == _LAST:
+            pairs = total[2 * _SIDE :].reshape(_SIDE, _SIDE)[:CLASSES, :CLASSES]
+        else:
+            seen = total.reshape(-1, 2, _SIDE)[:, 0, :CLASSES]
+            own = classes[first // (2 * _SIDE) :][: len(seen)]
+            pairs = np.stack([seen[own == c].sum(0) for c in range(CLASSES)], axis=1)
+        return pd.DataFrame({"first": [first], "sums": [total.tobytes()], "pairs": [pairs.tobytes()]})
+
+    size = _NEIGHBOURS + _SIDE * _SIDE
+    sums = _task_sums(training.select("units"), in_texts, size)
+    if words is not None:
+        sums = sums.unionAll(_task_sums(words.select("near", "linked", "class"), beside_others, size))
+    sums = staged(spark, sums.groupBy("first").applyInPandas(add, "first long, sums binary, pairs binary"), "neighbours")
+    pairs = np.zeros((CLASSES, CLASSES))
+    for row in sums.select("pairs").collect():
+        pairs += np.frombuffer(row.pairs, np.int64).reshape(CLASSES, CLASSES)
+    return sums.filter(F.col("first") < _LAST).select("first", "sums"), pairs
+
+
+def _moved_frequent(sums: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The likeliest class of each frequent word; only these classes are collected."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sums in zip(batch.column("first").to_pylist(), batch.column("sums").to_pylist()):
+                seen = np.frombuffer(sums, np.int64).reshape(-1, 2, _SIDE)
+                word = first // (2 * _SIDE)
+                new = _likeliest(seen, classes[word : word + len(seen)], pairs)
+                yield pa.RecordBatch.from_pydict({"word": [word], "classes": [new.astype(np.int64).tobytes()]})
 
-def _with_links(spark: SparkSession, words: DataFrame, links: DataFrame) -> DataFrame:
-    """The words with the classes of those neighbours that are not frequent either."""
-    others = words.select(F.col("code").alias("other"), "class")
-    linked = links.join(others, "other").groupBy("code").agg(F.collect_list((F.col("side") + F.col("class")).cast("long")).alias("linked"))
-    return staged(spark, words.join(linked, "code", "left"), "word_classes")
+    # Words that never occur, as a small corpus has fewer, may have any class.
+    found = np.where(classes == NONE, 0, classes)
+    for word, new in sums.mapInArrow(run, "word long, classes binary").collect():
+        found[word : word + len(new) // 8] = np.frombuffer(new, np.int64)
+    found[OTHER] = NONE
+    return found
 
 
 def _likelihood(pairs: np.ndarray) -> float:
@@ -237,46 +318,25 @@ def _likelihood(pairs: np.ndarray) -> float:
 
 def _classes(spark: SparkSession, training: DataFrame, end: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
     """The frequent words' classes, the other words with theirs, and how often each class follows each."""
-
-    def core_pairs(batch: pa.RecordBatch) -> list[np.ndarray]:
-        before, units = _pairs(batch, end)
-        both = (before < CORE) & (units < CORE)
-        return [before[both] * CORE + units[both]]
-
     classes = np.full(FREQUENT + 1, NONE)
-    classes[:CORE] = exchange(_summed(training.select("units"), core_pairs, CORE * CORE).reshape(CORE, CORE))
-    words, links = _other_words(training, end)
-    links = staged(spark, links, "word_links")
-    words = _with_links(spark, words.withColumn("class", F.lit(NONE)), links)
+    classes[:CORE] = exchange(_core_bigrams(training, end))
+    sums, pairs = _neighbours(spark, training, end, classes, None)
+    places, follows = _other_words(training, end)
+    places, follows = staged(spark, places, "word_places"), staged(spark, follows, "word_links")
+    # A round's words are read until the next one is compared with it, so two folders do for all rounds.
+    folders, moves = [run_dir(spark, "word_classes"), run_dir(spark, "word_classes")], run_dir(spark, "moved")
+    words = places.withColumns({"class": F.lit(NONE), "linked": F.array().cast("array<int>")})
     best = None
     while True:
-
-        def in_texts(batch: pa.RecordBatch, classes=classes) -> list[np.ndarray]:
-            before, units = _pairs(batch, end)
-            return [units * 2 * _SIDE + classes[before], before * 2 * _SIDE + _SIDE + classes[units]]
-
-        def beside_others(batch: pa.RecordBatch, classes=classes) -> list[np.ndarray]:
-            own = batch.column("class").to_numpy().astype(np.int64)
-            row, near = _listed(batch.column("near"))
-            linked_row, linked = _listed(batch.column("linked"))
-            led = linked < _SIDE
-            before, after = near & 0xFFFF, near >> 16
-            pairs = np.r_[classes[before] * _SIDE + own[row], linked[led] * _SIDE + own[linked_row[led]]]
-            return [before * 2 * _SIDE + _SIDE + own[row], after * 2 * _SIDE + own[row], _NEIGHBOURS + pairs]
-
-        size = _NEIGHBOURS + _SIDE * _SIDE
-        sums = _summed(training.select("units"), in_texts, size) + _summed(words.select("near", "linked", "class"), beside_others, size)
-        seen = sums[:_NEIGHBOURS].reshape(-1, 2, _SIDE)[:FREQUENT]
-        pairs = sums[_NEIGHBOURS:].reshape(_SIDE, _SIDE)[:CLASSES, :CLASSES].copy()
-        for c in range(CLASSES):
-            pairs[:, c] += seen[classes[:FREQUENT] == c, 0, :CLASSES].sum(0)
-        if (classes[:FREQUENT] != NONE).all():
-            reached = _likelihood(pairs)
-            if best and reached < best[0] + LEAST_GAIN:
-                return (best if reached < best[0] else (reached, classes, words, pairs))[1:]
-            best = reached, classes, words, pairs
-        words = _with_links(spark, _moved(words, classes, pairs), links)
-        classes = np.r_[_likeliest(seen, classes[:FREQUENT], pairs), NONE]
+        moved = staged_at(spark, _moved(words, classes, pairs), moves)
+        classes = _moved_frequent(sums, classes, pairs)
+        folders.reverse()
+        words = staged_at(spark, _with_links(places, moved, follows), folders[0])
+        sums, pairs = _neighbours(spark, training, end, classes, words)
+        reached = _likelihood(pairs)
+        if best and reached < best[0] + LEAST_GAIN:
+            return (best if reached < best[0] else (reached, classes, words, pairs))[1:]
+        best = reached, classes, words, pairs
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
@@ -337,7 +397,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
             yield pd.concat([batch[["row", "doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
     def other_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The places of words that are not frequent, with the classes of frequent words before and after them, else -1."""
+        """The places of words that are not frequent; their last 12 bits are the classes of frequent words before and after them plus 1, else 0."""
         for batch in batches:
             units = _joined(batch.column("units"), np.uint16)
             lengths = pc.binary_length(batch.column("units")).to_numpy() // 2
@@ -346,7 +406,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
             before[np.cumsum(lengths) - lengths], after[np.cumsum(lengths) - 1] = start, -1
             at = np.flatnonzero(units == OTHER)
             rows = np.repeat(batch.column("row").to_numpy(), lengths)[at]
-            yield pa.RecordBatch.from_pydict({"row": rows, "place": at, "code": _joined(batch.column("rare"), np.int64), "before": before[at], "after": after[at]})
+            places = at << 12 | before[at] + 1 << 6 | after[at] + 1
+            yield pa.RecordBatch.from_pydict({"row": rows, "place": places, "code": _joined(batch.column("rare"), np.int64)})
 
     scored = coded.select("row", "doc_id", "held_out", "units").mapInPandas(
         score, "row long, doc_id long, held_out boolean, n_tokens long, frequent long, seen double, by_class double"
@@ -356,11 +417,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out) -> DataFrame:
     def step(first, second):
         return F.get(step_list, (first * CLASSES + second).cast("int"))
 
-    rare = coded.select("row", "units", "rare").mapInArrow(other_places, "row long, place long, code long, before long, after long")
-    rare = rare.join(others, "code", "left").withColumn("class", F.coalesce("class", F.get(between_list, ((F.col("before") + 1) * (CLASSES + 1) + F.col("after") + 1).cast("int"))))
+    rare = coded.select("row", "units", "rare").mapInArrow(other_places, "row long, place long, code long")
+    before, after = F.shiftright("place", 6).bitwiseAND(63) - 1, F.col("place").bitwiseAND(63) - 1
+    likely = F.get(between_list, ((before + 1) * (CLASSES + 1) + after + 1).cast("int"))
+    rare = rare.join(others, "code", "left").select("row", "place", "n", F.coalesce("class", likely).alias("class"))
     last = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
-    rare = rare.withColumn("before", F.when(F.col("before") < 0, last).otherwise(F.col("before")))
-    both_steps = step(F.col("before"), F.col("class")) + F.when(F.col("after") < 0, 0.0).otherwise(step(F.col("class"), F.col("after")))
+    rare = rare.withColumn("before", F.when(before < 0, last).otherwise(before))
+    both_steps = step(F.col("before"), F.col("class")) + F.when(after < 0, 0.0).otherwise(step(F.col("class"), after))
     rare = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_seen"), F.sum(both_steps).alias("rare_steps")
     )
