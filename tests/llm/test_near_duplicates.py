@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from viewtide.llm import near_duplicates as module
 from viewtide.llm.near_duplicates import keep_one_of_each, near_duplicates
 from viewtide.operators.components import connected_components
@@ -75,6 +78,27 @@ def test_large_group_with_members_on_both_sides_of_the_threshold(spark, monkeypa
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark, docs, 2).collect()} == expected
 
 
+def test_many_documents_linked_to_few_others_give_few_links():
+    """Invented sets: a chain in which each set is like its neighbours, and sets that are like none."""
+    chain = [np.arange(i, i + 100, dtype=np.uint64) for i in range(0, 600, 2)]
+    apart = [np.arange(10_000 * i, 10_000 * i + 100, dtype=np.uint64) for i in range(1, 50)]
+    sets = chain + apart
+    group = pa.table({"component": list(range(len(sets))), "shingles": [s.tobytes() for s in sets]})
+    links = module._linked_components(80)((pa.scalar(0),), group).to_pylist()
+    assert len(links) == len(chain) - 1
+    assert {i for link in links for i in link.values()} == set(range(len(chain)))
+
+
+def test_chance_meetings_do_not_grow_with_the_corpus(spark):
+    """Invented texts of the same few hundred words: they share phrases, but no list holds two of them."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(rng.choices(words, k=150))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = docs.mapInArrow(module._signatures(2), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
+    assert module._postings(signed, 80).count() < len(rows)
+
+
 def test_coordinates_are_compared_once(spark, capsys):
     posted = spark.createDataFrame([(1, 5, 9, 20, bytearray(48))], "value long, doc_id long, typical long, n long, short binary")
     module._typical_links(posted, 80).explain()

@@ -3,24 +3,24 @@
 A document's word shingles give a signature of `COORDINATES` minimum hashes.
 Two documents whose shingle sets have Jaccard similarity s agree on each
 coordinate with probability s, so linked documents (s >= 0.8) agree on at
-least `MATCHES` of them except about once in a million pairs.
+least `MATCHES` of them except about three times in a million pairs.
 
 1. Documents with equal shingle sets form one class; its least id stands for it.
-2. Class representatives are posted under each (coordinate, value) pair.  Two
-   signatures that agree on `MATCHES` pairs share one among the rarest
-   `COORDINATES - MATCHES + 1` pairs of each (the prefix), so only prefix
-   postings are merged.  The long lists are skipped; agreement on them is
-   counted from the signatures of the candidates.
+2. Class representatives are posted under the values of `TRIPLES`, each of three
+   coordinates.  Nearly all signatures that agree on `MATCHES` coordinates agree on
+   one of them, and documents that share a few common phrases hardly ever do, so
+   lists grow with groups of alike documents and not with the corpus.
 3. Each list first proposes links to its most typical member only, so a group
-   of n copies costs n comparisons.  What is confirmed is merged.  After that
-   only documents of lists that hold several components are compared, by their
-   differences from a typical member where lists are long, which loses no connection.
-4. Every proposed link is confirmed on the full shingle sets.
+   of n copies costs n comparisons.  These are confirmed on the full shingle sets
+   and merged.
+4. Lists that still hold several components are read together by the component of
+   their most typical member, and the full shingle sets of the documents outside
+   it are compared with all others there, which loses no connection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,12 @@ COORDINATES = 48
 MATCHES = 25
 TYPICAL_PER_DOCUMENT = 3
 BROADCAST_IDS = 2_000_000
-# Members of lists up to this length are compared with each other, those of longer ones by their differences.
-SHORT_LIST = 64
+# Groups of up to this many documents and shingles are compared in one task, larger ones in blocks of about that size.
+SHORT_LIST = 2000
+BLOCK_SHINGLES = 500_000
+
+# All coordinates in threes, dealt in two ways.
+TRIPLES = np.concatenate([np.random.default_rng(seed).permutation(COORDINATES).reshape(-1, 3) for seed in (100, 101)])
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +92,14 @@ def _signatures(width: int):
 
 
 def _values(signature: pd.Series) -> pd.Series:
-    return pd.Series([[(k << 32) | int(v) for k, v in enumerate(np.frombuffer(s, np.uint32))] for s in signature])
+    """A hash of each triple's place and coordinates."""
+    if not len(signature):
+        return pd.Series([], dtype="object")
+    taken = np.frombuffer(b"".join(signature), np.uint32).reshape(len(signature), -1)[:, TRIPLES].astype(np.uint64)
+    mixed = np.arange(1, len(TRIPLES) + 1, dtype=np.uint64) * _MIX
+    for k in range(3):
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ taken[:, :, k]) * _MIX
+    return pd.Series(list((mixed ^ (mixed >> np.uint64(32))).view(np.int64)))
 
 
 def _matches(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -99,11 +110,6 @@ def _matches(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).sum(axis=1).astype("int32"))
 
 
-def _agreeing(a: str, b: str) -> Column:
-    """On how many coordinates two short signatures agree."""
-    return F.pandas_udf(_matches, IntegerType())(a, b)
-
-
 def _short(signature: pd.Series) -> pd.Series:
     """One byte of each coordinate: agreeing coordinates agree on it, so none is missed by counting it."""
     return pd.Series([np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in signature])
@@ -148,36 +154,32 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     copies = staged(spark, same.select(F.col("stands").alias("a"), F.col("doc_id").alias("b")), "copies")
     singles = full.join(copies.filter("a != b").select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
 
-    posted = staged(spark, _prefix_postings(spark, singles, percent), "postings")
+    posted = staged(spark, _postings(singles, percent), "postings")
     tested = _typical_links(posted, percent)
     links = copies.unionAll(_confirmed(spark, docs, tested, width, percent))
-    merged = staged(spark, connected_components(spark, links), "merged")
+    merged = connected_components(spark, links)
     links = staged(spark, _links_between(spark, docs, posted, merged, width, percent), "links")
-    if not links.isEmpty():
-        known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        merged = connected_components(spark, known.unionAll(links))
     found = merged.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    if not links.isEmpty():
+        joined = connected_components(spark, links).select(F.col("node").alias("component_id"), F.col("component").alias("least"))
+        alone = joined.join(found, "component_id", "left_anti").select(F.col("component_id").alias("doc_id"), "component_id")
+        found = found.unionAll(alone).join(joined, "component_id", "left").select("doc_id", F.coalesce("least", "component_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sets.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
 
-def _prefix_postings(spark: SparkSession, singles: DataFrame, percent: int) -> DataFrame:
-    """(value, doc_id, n, short, typical): the prefix postings of values that two documents or more have."""
+def _postings(singles: DataFrame, percent: int) -> DataFrame:
+    """(value, doc_id, n, short, typical): the postings of values that two documents or more have."""
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 30
     values = F.pandas_udf(_values, "array<long>")
     posted = singles.filter(F.col("n_shingles") >= least).select("doc_id", F.explode(values("signature")).alias("value"))
     shared = posted.groupBy("value").agg(F.count(F.lit(1)).alias("listed")).filter("listed > 1")
-    lists = posted.join(shared, "value").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("lists"), F.sum("listed").alias("typical")
-    )
-    # Values that one document alone has come first in the order and take places of the prefix.
-    places = F.greatest(F.lit(0), F.size("lists") - (MATCHES - 1))
-    prefix = lists.select("doc_id", "typical", F.explode(F.slice("lists", F.lit(1), places)).alias("entry"))
+    lists = posted.join(shared, "value").groupBy("doc_id").agg(F.collect_list("value").alias("lists"), F.sum("listed").alias("typical"))
     short = F.pandas_udf(_short, "binary")
-    sizes = singles.select("doc_id", F.col("n_shingles").alias("n"), short("signature").alias("short"))
-    return prefix.select("doc_id", "typical", F.col("entry.value").alias("value")).join(sizes, "doc_id")
+    sizes = singles.select("doc_id", F.col("n_shingles").alias("n"), "signature")
+    return lists.join(sizes, "doc_id").select("doc_id", "typical", "n", short("signature").alias("short"), F.explode("lists").alias("value"))
 
 
 def _near_sizes(percent: int):
@@ -205,120 +207,102 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
 
 
 def _links_between(spark: SparkSession, docs: DataFrame, posted: DataFrame, merged: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of a list that lie in different components.
-
-    Lists of one component give nothing.  In a short list, documents outside
-    the component of its most typical member are compared with all of the list,
-    so a document meets at most SHORT_LIST others there.  Long lists are read by
-    that component, which has one anchor for all of them, and their documents
-    are compared by how they differ from the anchor.
-    A shingle that no other document of these lists has cannot be shared, which
-    bounds the likeness of a document from above before any pair is made.
+    """Links (a, b) between components that meet in a list, enough of them to connect all that are linked.
+
+    Lists of one component give nothing.  The others form one group for each
+    component that holds a list's most typical member.  Only documents outside
+    that component ask for links.  In a large group, blocks of those that ask
+    each meet all blocks of the group, so its size counts only as often as there
+    are such blocks.
     """
     member = posted.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     lists = member.groupBy("value").agg(
-        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component")).alias("top"),
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("listed"),
-    ).filter("low != high").select("value", "top", F.col("top.component").alias("main"), (F.col("listed") > SHORT_LIST).alias("long"))
-    anchors = lists.filter("long").groupBy("main").agg((-F.max("top")["minus_id"]).alias("anchor"))
-    lists = lists.join(anchors, "main", "left").select("value", "main", "long", "anchor")
-    member = staged(spark, member.join(lists, "value").withColumn("outside", F.col("component") != F.col("main")), "mixed_lists")
-    own = _own_shingles(spark, docs, member.select("doc_id").distinct(), width)
-    member = member.join(own, "doc_id").withColumn("shared", F.col("n") - F.col("own")).filter(F.col("shared") * 100 >= F.col("n") * percent)
-    member = staged(spark, member.select("value", "doc_id", "n", "short", "component", "outside", "shared", "long", "anchor"), "mixed_lists")
-
-    sides = [
-        side.select("value", *[F.col(c).alias(f"{c}_{to}") for c in ("doc_id", "n", "short", "component", "outside", "shared")])
-        for to, side in (("a", member.filter("outside and not long")), ("b", member.filter("not long")))
-    ]
-    apart = (F.col("component_a") != F.col("component_b")) & (~F.col("outside_b") | (F.col("doc_id_a") < F.col("doc_id_b")))
-    # intersection / (n_a + n_b - intersection) >= percent / 100, with the greatest intersection possible
-    possible = F.least("shared_a", "shared_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    pairs = sides[0].join(sides[1], "value").filter(apart & possible)
-    pairs = pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"), _agreeing("short_a", "short_b").alias("matches"))
-    links = _confirmed(spark, docs, pairs.filter(F.col("matches") >= MATCHES).select("a", "b").distinct(), width, percent)
-
-    crowded = member.filter("long and doc_id != anchor").select("anchor", "doc_id", "n", "short", "component", "outside").distinct()
-    return links.unionAll(_links_by_difference(spark, docs, staged(spark, crowded, "long_lists"), width, percent))
-
-
-def _links_by_difference(spark: SparkSession, docs: DataFrame, member: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) of documents of one anchor, one of them outside the anchor's component.
-
-    A difference is a shingle that either the document or the anchor has, not
-    both.  With q = (100 - percent) / (100 + percent), two sets of sizes x and y
-    are alike enough if at most q (x + y) shingles are in one of them only.  So
-    a document with at most q (n + n_anchor) differences is linked to the anchor,
-    and two others of d and e differences have to share (d + e - q (x + y)) / 2
-    of them.  They then share one among the rarest of each: documents are posted
-    under these only, which keeps a large group of near copies from meeting in
-    all pairs.  Pairs that agree on enough coordinates are decided by counting
-    the differences they share.
-    """
-    texts = docs.join(member.select("doc_id").union(member.select("anchor")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = staged(spark, texts, "texts")
-    anchors = texts.select(F.col("doc_id").alias("anchor"), F.col("text").alias("anchor_text"))
+        F.max(F.struct("typical", (-F.col("doc_id")).alias("minus_id"), "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).filter("low != high").select("value", F.col("top.component").alias("main"))
+    member = staged(spark, member.join(lists, "value").select("main", "doc_id", "n", "component").distinct(), "mixed_lists")
 
-    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, base = None, None
-        for batch in batches:
-            rows = []
-            for anchor, anchor_text, text in zip(batch["anchor"], batch["anchor_text"], batch["text"]):
-                if anchor != last:
-                    last, base = anchor, shingle_set(anchor_text, width)
-                rows.append((len(base), np.setxor1d(base, shingle_set(text, width), assume_unique=True).view(np.int64)))
-            found = pd.DataFrame(rows, columns=["n_anchor", "differences"])
-            yield pd.concat([batch[["anchor", "doc_id", "n", "short", "component", "outside"]].reset_index(drop=True), found], axis=1)
-
-    compared = member.join(anchors, "anchor").join(texts, "doc_id").select("anchor", "doc_id", "n", "short", "component", "outside", "anchor_text", "text")
-    compared = compared.mapInPandas(differences, "anchor long, doc_id long, n long, short binary, component long, outside boolean, n_anchor long, differences array<long>")
-    d, n, n_anchor = F.size("differences"), F.col("n"), F.col("n_anchor")
-    linked = d * (100 + percent) <= (n + n_anchor) * (100 - percent)
-    compared = staged(spark, compared.withColumn("linked", linked), "differences")
-
-    # The least number of differences shared with a document that is not linked to the anchor, and with any document.
-    with_unlinked = F.ceil((d * (100 + percent) + (n_anchor - n) * (100 - percent)) / (2 * (100 + percent)))
-    with_any = F.ceil(d - n * (100 - percent) / percent)
-    posted = compared.select("anchor", "doc_id", F.explode("differences").alias("difference"))
-    shared = posted.groupBy("anchor", "difference").agg(F.count(F.lit(1)).alias("listed")).filter("listed > 1")
-    held = posted.join(shared, ["anchor", "difference"]).groupBy("anchor", "doc_id").agg(F.sort_array(F.collect_list(F.struct("listed", "difference"))).alias("lists"))
-    sizes = compared.select(
-        "anchor", "doc_id", "n", "component", (F.col("outside") & ~F.col("linked")).alias("asks"),
-        F.greatest(F.lit(1), with_any, with_unlinked).alias("with_unlinked"), F.greatest(F.lit(1), with_any).alias("with_any"),
-    )
-    held = staged(spark, held.join(sizes, ["anchor", "doc_id"]), "shared_differences")
+    def blocks(asked: Column) -> Column:
+        documents, shingles = F.count_if(asked) / SHORT_LIST, F.sum(F.when(asked, F.col("n"))) / BLOCK_SHINGLES
+        return F.ceil(F.greatest(documents, shingles)).cast("int")
 
-    def rarest(least: str) -> Column:
-        """Differences that one document alone has come first in the order and take places of the prefix."""
-        places = F.greatest(F.lit(0), F.size("lists") - F.col(least) + 1).cast("int")
-        return F.explode(F.slice("lists", F.lit(1), places)["difference"]).alias("difference")
+    def block(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
 
-    asking = held.filter("asks").select("anchor", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"), rarest("with_any"))
-    listed = held.select("anchor", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "component", "asks", rarest("with_unlinked"))
-    once = ~F.col("asks") | (F.col("a") < F.col("b"))
-    pairs = asking.join(listed, ["anchor", "difference"]).filter((F.col("of_a") != F.col("component")) & _near_sizes(percent) & once)
-    pairs = staged(spark, pairs.select("anchor", "a", "b", "n_a", "n_b").distinct(), "pairs")
-    a, b = (compared.select("anchor", F.col("doc_id").alias(c), F.col("short").alias(f"short_{c}"), F.col("differences").alias(f"from_{c}")) for c in ("a", "b"))
-    both = pairs.join(a, ["anchor", "a"]).join(b, ["anchor", "b"]).filter(_agreeing("short_a", "short_b") >= MATCHES)
-    apart = F.size("from_a") + F.size("from_b") - 2 * F.size(F.array_intersect("from_a", "from_b"))
-    links = both.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
-    return links.unionAll(compared.filter("outside and linked").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b"))).distinct()
+    def cells(of: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(of) - 1), cell)
 
+    outside = F.col("component") != F.col("main")
+    dealt = member.join(member.groupBy("main").agg(blocks(outside).alias("asking"), blocks(F.lit(True)).alias("asked")), "main")
+    answers = cells("asking", lambda k: F.struct(k.alias("asking"), block("asked").alias("asked")))
+    asks = cells("asked", lambda k: F.struct(block("asking").alias("asking"), k.alias("asked")))
+    dealt = dealt.select("main", "doc_id", "component", F.explode(F.when(outside, F.array_union(asks, answers)).otherwise(answers)).alias("cell"))
+    sets = _shingle_sets(spark, docs, member.select("doc_id").distinct(), width)
+    return dealt.join(sets, "doc_id").groupBy("main", "cell").applyInArrow(_linked_components(percent), "a long, b long").distinct()
 
-def _own_shingles(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, own): how many shingles of each wanted document no other wanted document has."""
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_sets(spark: SparkSession, docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(doc_id, shingles) of the wanted documents; one with several texts has a row for each."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text, width).view(np.int64) for text in batch["text"]]
-            if sets:
-                yield pd.DataFrame({"shingle": np.concatenate(sets), "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(s) for s in sets])})
+            held = pa.array([shingle_set(text.as_py(), width).tobytes() for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held], names=["doc_id", "shingles"])
 
     wanted = staged(spark, wanted, "wanted")
-    texts = docs.join(broadcast_below(wanted, wanted.count(), BROADCAST_IDS), "doc_id", "left_semi").select("doc_id", "text")
-    held = texts.mapInPandas(shingles, "shingle long, doc_id long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    own = held.filter("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    return wanted.join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+    texts = docs.join(broadcast_below(wanted, wanted.count(), BROADCAST_IDS), "doc_id", "left_semi")
+    return texts.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary").filter(F.length("shingles") > 0).distinct()
+
+
+def _linked_components(percent: int):
+    """Compares the documents outside a group's main component with all others at hand.
+
+    Components are merged as links are found, so there are fewer links than components.
+    """
+
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
+        component, n = group["component"].to_numpy().copy(), np.array([len(s) for s in sets])
+        shared_by = _sharing(sets, n)
+        links = []
+        for x in np.flatnonzero(component != key[0].as_py()):
+            shared = shared_by(x)
+            alike = (100 * shared >= percent * (n[x] + n - shared)) & (component != component[x])
+            if alike.any():
+                together = np.unique(np.append(component[alike], component[x]))
+                links += [(together[0], c) for c in together[1:]]
+                component[np.isin(component, together)] = together[0]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _sharing(sets: list[np.ndarray], n: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function that counts the shingles one set shares with each set.
+
+    Shingles that most sets have are columns of a matrix, which is no larger than
+    twice all sets; the others have lists of their sets.
+    """
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held, row = np.bincount(column), np.repeat(np.arange(len(n)), n)
+    common = held * 2 > len(n)
+    in_common = common[column]
+    matrix = np.zeros((len(n), common.sum()), np.float32)
+    matrix[row[in_common], (np.cumsum(common) - 1)[column[in_common]]] = 1
+
+    listed = ~in_common & (held[column] > 1)
+    column, row = column[listed], row[listed]
+    by_column = row[np.argsort(column, kind="stable")]
+    held = np.bincount(column, minlength=len(held))
+    starts, firsts = np.cumsum(held) - held, np.searchsorted(row, np.arange(len(n) + 1))
+
+    def shared_by(x: int) -> np.ndarray:
+        own = column[firsts[x] : firsts[x + 1]]
+        sizes = held[own]
+        places = np.repeat(starts[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return (matrix @ matrix[x]).astype(np.int64) + np.bincount(by_column[places], minlength=len(n))
+
+    return shared_by
 
 
 def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
