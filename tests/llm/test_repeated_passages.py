@@ -82,3 +82,15 @@ def test_texts_are_cut_once(spark, capsys):
     docs = spark.createDataFrame([(1, passage, 0), (2, f"own {passage}", 0)], "doc_id long, text string, n_chars long")
     cut_repeats(spark, docs, "").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_phrases_are_sent_in_small_parts(monkeypatch):
+    """Invented texts of random letters; what a task orders at once must not grow with the batch."""
+    sent, sizes = repeated_passages._sent, []
+    monkeypatch.setattr(repeated_passages, "_sent", lambda parts, *rest: sizes.append(sum(map(len, parts))) or sent(parts, *rest))
+    letters = random.Random(4).choices("abcdefghijklmnop ", k=60_000)
+    texts = ["".join(letters[i:] + letters[:i]) + str(i) for i in range(150)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    assert list(repeated_passages._parse(50, 4)(iter([batch])))
+    assert sum(sizes) > 400_000
+    assert max(sizes) < 300_000

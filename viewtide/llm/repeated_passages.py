@@ -37,7 +37,7 @@ TRIGGER_BYTES = 20
 # What one task orders at a time: the phrases of so many bytes of text, or so many strings; and records that it sends at a time.
 BUCKET_BYTES = 16 * 1024 * 1024
 BUCKET_STRINGS = 1_000_000
-SENT_AT_ONCE = 1_000_000
+SENT_AT_ONCE = 250_000
 
 _U = np.uint64
 _BYTE_CODES = np.random.default_rng(23).integers(0, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
