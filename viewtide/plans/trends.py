category_daily_trend: keep the days of a week in one row until the end

Symptom: category_daily_trend spills when memory is short: 79 MB for 0.01 GB of compressed input in a session with six tasks in 1 GB.
Evidence: 51 MB came from summing views by category and day, where each task held up to 600,000 groups, and 28 MB from sorting every category's days for a join with the list of all days. Filling the gaps without that join, still day by day, spilled 75 MB.
Fix: views are summed by category and week, seven sums to a row, and missing weeks are filled with zeros from their neighbours. The day before and the last seven days are read from a week and the one before it, and days become rows only in the result.
Effect: at 1 GB of input CPU 919 -> 586 s, shuffle 2.87 -> 1.15 GB, spill 0.23 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 4661 -> 2266 s, shuffle 19.08 -> 7.46 GB, spill 4.97 -> 0.24 GB, read 1.64 -> 1.64 GB, longest task 82 -> 44 s, peak JVM execution memory of a task 1481 -> 1208 MB; with hot keys, at 1 GB of input CPU 968 -> 593 s, shuffle 2.89 -> 1.15 GB, spill 0.17 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -8,7 +8,7 @@ grouped by the latest stored membership (see `history` for the as-of view).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import iso_day
@@ -82,30 +82,62 @@ def monthly_top_categories(enriched: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("project", "month", "rank", "category", "total_views", "n_articles")
 
 
+def _no_views() -> Column:
+    """The views of a week in which nothing was listed."""
+    return F.array_repeat(F.lit(0).cast("bigint"), 7)
+
+
+def _every_week(weekly: DataFrame) -> DataFrame:
+    """Give each category a row for every week from `first` to `last`, zeros where it was not listed.
+
+    A listed week is repeated for the unlisted ones up to the next; the first
+    one also for those before it.
+    """
+    by_week = Window.partitionBy("project", "category").orderBy("week")
+    begin = F.when(F.row_number().over(by_week) == 1, F.trunc("first", "week")).otherwise(F.col("week"))
+    end = F.coalesce(F.date_sub(F.lead("week").over(by_week), 7), F.trunc("last", "week"))
+    repeated = weekly.withColumn("weeks", F.sequence(begin, end, F.expr("INTERVAL 7 DAYS"))).withColumn("each", F.explode("weeks"))
+    views = F.when(F.col("each") == F.col("week"), F.col("views")).otherwise(_no_views())
+    return repeated.select("project", "category", "first", "last", F.col("each").alias("week"), views.alias("views"))
+
+
 def category_daily_trend(enriched: DataFrame) -> DataFrame:
     """Daily views per category over the project's whole listed span, with lag and 7-day mean.
 
-    The day spine comes from each project's first and last readable date; a
+    The span comes from each project's first and last readable date; a
     category gets every day of its project's span, 0 where nothing was listed.
+    The seven days of a week, from Monday, share one row until the end, so
+    grouping and ordering hold far fewer rows.  The days that a day is compared
+    with lie in its own week or the one before.
     """
-    rows = dated(enriched)
-    span = rows.groupBy("project").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    cats = _category_rows(enriched).select("project", "category").distinct()
-    spine = cats.join(span, "project").select(
-        "project", "category", F.explode(F.sequence("first", "last")).alias("day")
+    span = dated(enriched).groupBy("project").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    weekdays = [F.coalesce(F.sum(F.when(F.weekday("day") == i, F.col("views"))), F.lit(0)) for i in range(7)]
+    weekly = (
+        _category_rows(enriched)
+        .groupBy("project", "category", F.trunc("day", "week").alias("week"))
+        .agg(F.array(*weekdays).alias("views"))
+        .join(span, "project")
     )
-    daily = _category_rows(enriched).groupBy("project", "category", "day").agg(F.sum("views").alias("views"))
-    w = Window.partitionBy("project", "category").orderBy("day")
-    out = spine.join(daily, ["project", "category", "day"], "left").withColumn(
-        "views", F.coalesce(F.col("views"), F.lit(0)).cast("bigint")
+    week_before = F.lag("views").over(Window.partitionBy("project", "category").orderBy("week"))
+    days = (
+        _every_week(weekly)
+        .withColumn("two_weeks", F.concat(F.coalesce(week_before, _no_views()), "views"))
+        .withColumn("at", F.explode(F.sequence(F.lit(7), F.lit(13))))
+        .withColumn("day", F.date_add("week", F.col("at") - 7))
+        .where(F.col("day").between(F.col("first"), F.col("last")))
     )
-    return out.select(
+
+    def views(days_before: int) -> Column:
+        return F.col("two_weeks")[F.col("at") - days_before]
+
+    last_seven = sum((views(n).cast("double") for n in range(6, -1, -1)), F.lit(0.0))
+    return days.select(
         "project",
         "category",
         iso_day(F.col("day")).alias("date"),
-        "views",
-        F.lag("views").over(w).alias("prev_views"),
-        F.avg("views").over(w.rowsBetween(-6, 0)).alias("avg_7d"),
+        views(0).alias("views"),
+        F.when(F.col("day") > F.col("first"), views(1)).alias("prev_views"),
+        (last_seven / F.least(F.lit(7), F.date_diff("day", "first") + 1)).alias("avg_7d"),
     )
 
 
